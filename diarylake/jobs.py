@@ -19,6 +19,14 @@ from diarylake.operators import documents as docs_ops
 from diarylake.operators import flatten as flat
 from diarylake.operators import summary
 from diarylake.sources.landing import read_doc_lines, read_documents_table, read_flat_tables
+from diarylake.operators import approx as approx_ops
+from diarylake.operators import habits, merge, nest, search, weights
+from diarylake.plans import ingest as ingest_plan
+from diarylake.plans.views import register_views as _register
+from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, Tables
+from diarylake.session import work_folder
+from diarylake.sources.lines import documents_from_lines, parse_lines, parse_report
+from diarylake.sources.store import Store
 
 # Parameters of the standard runs of the selection jobs.
 SELECT_START = "2020-01-01"
@@ -163,3 +171,324 @@ def attach_day(spark, data_dir):
 def daily_from_documents(spark, data_dir):
     """The daily summary computed straight from the latest valid documents."""
     return summary.daily_from_documents(_chosen(spark, data_dir))
+
+
+# --- store maintenance -------------------------------------------------------
+
+STORED_FOOD_COLUMNS = FOOD_FIXED + FOOD_METRICS
+
+
+def _incoming(spark, data_dir):
+    return merge.incoming_days(_chosen(spark, data_dir))
+
+
+def _existing_ids(spark, data_dir):
+    t = _store(spark, data_dir)
+    return merge.find_existing_days(t.days, _incoming(spark, data_dir)).select("id")
+
+
+def find_existing_days(spark, data_dir):
+    """Stored days that the incoming batch loads again."""
+    return merge.find_existing_days(_store(spark, data_dir).days, _incoming(spark, data_dir))
+
+
+def delete_days(spark, data_dir):
+    """The store without the days the batch loads again; returns the measurements."""
+    t = _store(spark, data_dir)
+    ids = merge.find_existing_days(t.days, _incoming(spark, data_dir)).select("id")
+    return merge.delete_days(t, ids).measurements
+
+
+def affected_periods(spark, data_dir):
+    """Months the batch rewrites and how many of their days are stored."""
+    return merge.affected_periods(_store(spark, data_dir).days, _incoming(spark, data_dir))
+
+
+def audit_foreign_keys(spark, data_dir):
+    """Child rows whose day does not exist."""
+    return merge.audit_foreign_keys(_store(spark, data_dir), {m: STORE_FILE_NAMES[m] for m in STORE_FILE_NAMES})
+
+
+def _snapshot_store(spark, data_dir, name, index=False, summary=False) -> Store:
+    store = Store.open(spark, work_folder(spark, name))
+    ingest_plan.write_tables(store, _store(spark, data_dir), index=index, summary=summary)
+    return store
+
+
+def write_store_tables(spark, data_dir):
+    """Write the five tables by month and read them back; returns the food table."""
+    store = _snapshot_store(spark, data_dir, "write-store")
+    for member in ingest_plan.MEMBERS:
+        store.read(member)
+    return store.read("foods", keep_period=True)
+
+
+def purge_orphans(spark, data_dir):
+    """Rewrite the child tables without orphans; row counts before and after."""
+    snapshot = _store(spark, data_dir)
+    store = Store.open(spark, work_folder(spark, "purge"))
+    ingest_plan.write_tables(store, snapshot, index=False, summary=False)
+    cleaned = merge.purge_orphans(ingest_plan.store_tables(store))
+    store.write({m: getattr(cleaned, m) for m in merge.CHILD_MEMBERS}, None, ingest_plan.FIXED_COLUMNS)
+    parts = []
+    for member in merge.CHILD_MEMBERS:
+        before = getattr(snapshot, member).agg(F.count(F.lit(1)).alias("rows_before"))
+        after = store.read(member).agg(F.count(F.lit(1)).alias("rows_after"))
+        parts.append(before.crossJoin(after).select(F.lit(STORE_FILE_NAMES[member]).alias("table_name"), "rows_before", "rows_after"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ingest_documents(spark, data_dir):
+    """Load the document batch into a copy of the store; returns the headers."""
+    store = _snapshot_store(spark, data_dir, "ingest", index=True, summary=True)
+    ingest_plan.load(store, _docs(spark, data_dir))
+    return store.read("days")
+
+
+def replace_days(spark, data_dir):
+    """Upsert the batch's days into a copy of the store; returns the food table."""
+    store = _snapshot_store(spark, data_dir, "replace", index=True, summary=True)
+    ingest_plan.load(store, _docs(spark, data_dir))
+    foods = store.read("foods")
+    return foods.select(*[c for c in STORED_FOOD_COLUMNS])
+
+
+def rebuild_store(spark, data_dir):
+    """Build a new store from every document; per day, what it holds."""
+    store = Store.open(spark, work_folder(spark, "rebuild"))
+    ingest_plan.load(store, _docs(spark, data_dir), publish=False)
+    t = ingest_plan.store_tables(store)
+
+    def counted(df, name):
+        return df.groupBy("diary_entry").agg(F.count(F.lit(1)).cast("int").alias(name))
+
+    out = (
+        t.days.withColumnRenamed("id", "diary_entry")
+        .join(counted(t.foods, "n_foods"), "diary_entry", "left")
+        .join(counted(t.exercises, "n_exercises"), "diary_entry", "left")
+        .join(counted(t.measurements, "n_measurements"), "diary_entry", "left")
+        .join(counted(t.goals, "n_goals"), "diary_entry", "left")
+    )
+    return out.select(
+        F.col("diary_entry").alias("id"), "user_id", "date", "load_seq",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["n_foods", "n_exercises", "n_measurements"]],
+        (F.coalesce(F.col("n_goals"), F.lit(0)) > 0).alias("has_goals"),
+    )
+
+
+def build_text_index(spark, data_dir):
+    """Postings over the five text columns, stored by month and read back."""
+    store = _snapshot_store(spark, data_dir, "index", index=True)
+    return store.read("postings").select(*search.POSTING_COLUMNS)
+
+
+def update_text_index(spark, data_dir):
+    """Postings kept in step through a batch load."""
+    store = _snapshot_store(spark, data_dir, "index-update", index=True, summary=False)
+    ingest_plan.load(store, _docs(spark, data_dir), summary=False, publish=False)
+    return store.read("postings").select(*search.POSTING_COLUMNS)
+
+
+def daily_incremental(spark, data_dir):
+    """The stored daily summary refreshed for the days a batch changed."""
+    store = _snapshot_store(spark, data_dir, "daily", index=False, summary=True)
+    ingest_plan.load(store, _docs(spark, data_dir), index=False, publish=False)
+    return store.read("daily").select(*summary.DAILY_COLUMNS)
+
+
+# Measurement names the one-day command keeps.
+ONE_DAY_MEASUREMENTS = ["Weight"]
+
+
+def load_one_day(spark, data_dir):
+    """Load one user's newest valid day (keeping Weight only) and return its summary."""
+    docs = _docs(spark, data_dir)
+    newest = docs_ops.valid_documents(docs).orderBy(F.col("load_seq").desc()).select("user_id", "date").first()
+    user, day = newest["user_id"], newest["date"]
+    store = _snapshot_store(spark, data_dir, "one-day")
+    one = docs_ops.select_days(docs, [user], day.isoformat(), day.isoformat())
+    picked = docs.join(one.select("user_id", "load_seq", "received_at").distinct(), ["user_id", "load_seq", "received_at"], "left_semi")
+    ingest_plan.load(store, picked, measurements=ONE_DAY_MEASUREMENTS, index=False, summary=False)
+    return spark.table("daily").where((F.col("user_id") == user) & (F.col("date") == F.lit(day)))
+
+
+def register_views(spark, data_dir):
+    """Publish the tables and daily to SQL; rows a count over each returns."""
+    names = _register(spark, _store(spark, data_dir))
+    parts = [spark.sql(f"select '{n}' as view_name, count(*) as row_count from {n}") for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def export_documents(spark, data_dir):
+    """Write one JSON document per stored day and read the folder back."""
+    folder = work_folder(spark, "export")
+    nest.assemble_documents(_store(spark, data_dir)).write.mode("errorifexists").json(folder)
+    lines = spark.read.text(folder).select(
+        F.lit(folder).alias("source_file"), F.lit(0).cast("long").alias("line_no"),
+        F.current_timestamp().alias("received_at"), F.col("value").alias("body"),
+    )
+    back = documents_from_lines(parse_lines(lines))
+    return back.select(
+        "user_id",
+        "date",
+        "load_seq",
+        F.array_sort(F.map_keys("meals")).alias("meal_keys"),
+        F.coalesce(F.size(flat.all_items("meals")), F.lit(0)).cast("int").alias("n_foods"),
+        F.coalesce(F.size(flat.all_items("exercises")), F.lit(0)).cast("int").alias("n_exercises"),
+        F.coalesce(F.size(F.map_keys("measurements")), F.lit(0)).cast("int").alias("n_measurements"),
+        F.try_element_at("goals", F.lit("calories")).alias("goal_calories"),
+    )
+
+
+def parse_doc_lines(spark, data_dir):
+    """Landing lines parsed with the document schema; malformed lines flagged."""
+    return parse_report(parse_lines(_lines(spark, data_dir)))
+
+
+def nest_meals(spark, data_dir):
+    return nest.nest_meals(_store(spark, data_dir).foods)
+
+
+def nest_exercises(spark, data_dir):
+    return nest.nest_exercises(_store(spark, data_dir).exercises)
+
+
+def assemble_documents(spark, data_dir):
+    return nest.assemble_documents(_store(spark, data_dir))
+
+
+# --- search ------------------------------------------------------------------
+
+SEARCH_ALL_TERMS = ["oat", "milk"]
+SEARCH_ANY_TERMS = ["rowing", "swimming", "jump"]
+SEARCH_PHRASE = "peanut butter"
+SEARCH_PREFIX = "mar"
+
+
+def search_all_terms(spark, data_dir):
+    foods = _store(spark, data_dir).foods
+    postings = search.text_postings(foods, "stored_foods", ["brand", "name"])
+    return search.search_all_terms(foods, postings, SEARCH_ALL_TERMS).select("id", "brand", "name")
+
+
+def search_any_term(spark, data_dir):
+    ex = _store(spark, data_dir).exercises
+    postings = search.text_postings(ex, "stored_exercises", ["name"])
+    return search.search_any_term(ex, postings, SEARCH_ANY_TERMS).select("id", "type", "name", "n_matched")
+
+
+def search_phrase(spark, data_dir):
+    foods = _store(spark, data_dir).foods
+    postings = search.text_postings(foods, "stored_foods", ["name"])
+    return search.search_phrase(foods, postings, SEARCH_PHRASE).select("id", "brand", "name")
+
+
+def search_prefix(spark, data_dir):
+    days = _store(spark, data_dir).days
+    postings = search.text_postings(days, "stored_days", ["notes"])
+    return search.search_prefix(days, postings, SEARCH_PREFIX).select("id", "user_id", "date", "n_tokens")
+
+
+def token_frequencies(spark, data_dir):
+    return search.token_frequencies(search.build_text_index(_store(spark, data_dir)))
+
+
+def food_name_canonical(spark, data_dir):
+    return habits.food_name_canonical(_store(spark, data_dir).foods)
+
+
+# --- analytics ---------------------------------------------------------------
+
+def top_foods_per_user(spark, data_dir):
+    t = _store(spark, data_dir)
+    return habits.top_foods_per_user(t.foods, t.days)
+
+
+def weight_trend_7d(spark, data_dir):
+    t = _store(spark, data_dir)
+    return weights.weight_trend_7d(t.measurements, t.days)
+
+
+def weight_asof(spark, data_dir):
+    t = _store(spark, data_dir)
+    return weights.weight_asof(t.measurements, t.days)
+
+
+def weight_change(spark, data_dir):
+    t = _store(spark, data_dir)
+    return weights.weight_change(t.measurements, t.days)
+
+
+def weight_trend_fit(spark, data_dir):
+    t = _store(spark, data_dir)
+    return weights.weight_trend_fit(t.measurements, t.days)
+
+
+def logging_streaks(spark, data_dir):
+    return habits.logging_streaks(_store(spark, data_dir).days)
+
+
+def missing_days(spark, data_dir):
+    return habits.missing_days(_store(spark, data_dir).days)
+
+
+def exercise_type_summary(spark, data_dir):
+    t = _store(spark, data_dir)
+    return habits.exercise_type_summary(t.exercises, t.days)
+
+
+def latest_measurements(spark, data_dir):
+    t = _store(spark, data_dir)
+    return habits.latest_measurements(t.measurements, t.days)
+
+
+def goal_adherence(spark, data_dir):
+    return habits.goal_adherence(_store(spark, data_dir))
+
+
+def weekly_nutrients(spark, data_dir):
+    return habits.weekly_nutrients(_store(spark, data_dir))
+
+
+def monthly_water(spark, data_dir):
+    return habits.monthly_water(_store(spark, data_dir).days)
+
+
+def meal_calorie_share(spark, data_dir):
+    t = _store(spark, data_dir)
+    return habits.meal_calorie_share(t.foods, t.days)
+
+
+def user_nutrient_profile(spark, data_dir):
+    t = _store(spark, data_dir)
+    return habits.user_nutrient_profile(t.foods, t.days)
+
+
+def calorie_outliers(spark, data_dir):
+    t = _store(spark, data_dir)
+    return habits.calorie_outliers(t.foods, t.days)
+
+
+def top_brands(spark, data_dir):
+    t = _store(spark, data_dir)
+    return habits.top_brands(t.foods, t.days)
+
+
+def approx_calorie_quantiles(spark, data_dir):
+    t = _store(spark, data_dir)
+    return approx_ops.approx_calorie_quantiles(t.foods, t.days)
+
+
+def approx_distinct_foods(spark, data_dir):
+    t = _store(spark, data_dir)
+    return approx_ops.approx_distinct_foods(t.foods, t.days)
+
+
+def approx_top_foods(spark, data_dir):
+    return approx_ops.approx_top_foods(_store(spark, data_dir).foods)
