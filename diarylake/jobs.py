@@ -27,6 +27,8 @@ from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, Tables
 from diarylake.session import work_folder
 from diarylake.sources.lines import documents_from_lines, parse_lines, parse_report
 from diarylake.sources.store import Store
+from diarylake.streaming import jobs as streams
+from diarylake.streaming.sinks import BatchLog
 
 # Parameters of the standard runs of the selection jobs.
 SELECT_START = "2020-01-01"
@@ -492,3 +494,70 @@ def approx_distinct_foods(spark, data_dir):
 
 def approx_top_foods(spark, data_dir):
     return approx_ops.approx_top_foods(_store(spark, data_dir).foods)
+
+
+# --- streams -----------------------------------------------------------------
+# The landing folder is read as a stream; each Parquet file that lands is
+# new input.  Each job runs until the available input is consumed and
+# returns the result read back from its output log.
+
+def _doc_stream(spark, data_dir):
+    return streams.document_stream(spark, data_dir, glob="diary_docs.parquet")
+
+
+def stream_daily_totals(spark, data_dir):
+    """Per-day calorie totals of each day's latest load, kept by a stream."""
+    work = work_folder(spark, "stream-daily")
+    out = BatchLog(spark, f"{work}/out")
+    streams.stream_daily_totals(_doc_stream(spark, data_dir), out, f"{work}/checkpoint")
+    return out.latest(["user_id", "date"]).select(
+        "user_id", "date", "load_seq", "total_calories", "total_calories_burned"
+    )
+
+
+def stream_reject_counts(spark, data_dir):
+    """Rejected documents per UTC arrival hour and reason, counted by a stream."""
+    work = work_folder(spark, "stream-rejects")
+    out = BatchLog(spark, f"{work}/out")
+    streams.stream_reject_counts(_doc_stream(spark, data_dir), out, f"{work}/checkpoint")
+    latest = out.latest(["hour", "reason"])
+    if latest is None:
+        return spark.createDataFrame([], "hour timestamp, reason string, n_rejected bigint")
+    return latest.select("hour", "reason", "n_rejected")
+
+
+def stream_late_loads(spark, data_dir):
+    """Documents arriving more than thirty days after their day, from a stream."""
+    work = work_folder(spark, "stream-late")
+    out = BatchLog(spark, f"{work}/out")
+    streams.stream_late_loads(_doc_stream(spark, data_dir), out, f"{work}/checkpoint")
+    rows = out.read()
+    if rows is None:
+        return spark.createDataFrame([], "user_id string, date date, load_seq bigint, received_at timestamp, days_late int")
+    return rows.select("user_id", "date", "load_seq", "received_at", "days_late")
+
+
+def stream_user_activity(spark, data_dir):
+    """Loads, distinct days and last arrival per user, from a stream."""
+    work = work_folder(spark, "stream-users")
+    out = BatchLog(spark, f"{work}/out")
+    streams.stream_user_days(_doc_stream(spark, data_dir), out, f"{work}/checkpoint")
+    return streams.user_activity(out.latest(["user_id", "date"]))
+
+
+def stream_parse_lines(spark, data_dir):
+    """Landing lines parsed by a stream; malformed lines quarantined."""
+    work = work_folder(spark, "stream-lines")
+    out = BatchLog(spark, f"{work}/out")
+    quarantine = BatchLog(spark, f"{work}/quarantine")
+    stream = streams.line_stream(spark, data_dir, glob="doc_lines.parquet")
+    streams.stream_parse_lines(stream, out, quarantine, f"{work}/checkpoint")
+    return out.read().select("source_file", "line_no", "malformed", "user_id", "load_seq", "date", "n_foods")
+
+
+def ingest_stream(spark, data_dir):
+    """Documents streamed into a copy of the store; returns the headers."""
+    store = _snapshot_store(spark, data_dir, "stream-ingest", index=True, summary=True)
+    work = work_folder(spark, "stream-ingest-checkpoint")
+    streams.ingest_stream(_doc_stream(spark, data_dir), store.root, work)
+    return Store.open(spark, store.root).read("days")

@@ -144,7 +144,7 @@ def net_calories(tables: Tables) -> DataFrame:
     return out.select("user_id", "date", "total_calories", "total_calories_burned", net.alias("net_calories"))
 
 
-def _null_sum(values: Column) -> Column:
+def null_sum(values: Column) -> Column:
     """Sum of an array of doubles skipping NULLs; NULL when no value is present."""
     return F.aggregate(
         values,
@@ -162,7 +162,7 @@ def daily_from_documents(chosen: DataFrame) -> DataFrame:
     whichever spelling ('calories burned' or 'calories_burned') comes last.
     """
     def nutrient(items: Column, n: str) -> Column:
-        return _null_sum(F.transform(items, lambda f: F.try_element_at(dedup_map(f["nutrition_information"]), F.lit(n))))
+        return null_sum(F.transform(items, lambda f: F.try_element_at(dedup_map(f["nutrition_information"]), F.lit(n))))
 
     def meal_items(m: str) -> Column:
         lists = F.filter(F.coalesce(F.map_entries("meals"), F.array()),
@@ -177,8 +177,8 @@ def daily_from_documents(chosen: DataFrame) -> DataFrame:
     goals = dedup_map(F.col("goals"))
     cols += [F.try_element_at(goals, F.lit(n)).alias(f"goal_{n}") for n in NUTRIENTS]
     cols.append(F.try_element_at(dedup_map(F.col("measurements")), F.lit(WEIGHT_NAME)).alias("weight"))
-    cols.append(_null_sum(F.transform(exercises, lambda x: normalized_metric(x["nutrition_information"], "minutes"))).alias("total_exercise_minutes"))
-    cols.append(_null_sum(F.transform(exercises, lambda x: normalized_metric(x["nutrition_information"], "calories_burned"))).alias("total_calories_burned"))
+    cols.append(null_sum(F.transform(exercises, lambda x: normalized_metric(x["nutrition_information"], "minutes"))).alias("total_exercise_minutes"))
+    cols.append(null_sum(F.transform(exercises, lambda x: normalized_metric(x["nutrition_information"], "calories_burned"))).alias("total_calories_burned"))
     return chosen.select(*cols)
 
 

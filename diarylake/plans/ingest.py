@@ -14,6 +14,7 @@ the anti-joins.  The driver sees metric names and month names only.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -36,6 +37,7 @@ from diarylake.schema import (
     Tables,
 )
 from diarylake.sources.store import Store
+from diarylake.streaming.sinks import BatchLog
 
 MEMBERS = ["days"] + CHILD_MEMBERS
 FIXED_COLUMNS = {
@@ -100,10 +102,19 @@ def prepare(docs: DataFrame, measurements: Iterable[str] | None = None) -> tuple
 
 
 def load(store: Store, docs: DataFrame, measurements: Iterable[str] | None = None,
-         index: bool = True, summary: bool = True, publish: bool = True) -> LoadResult:
-    """Load one batch of documents into ``store`` (see the module documentation)."""
+         index: bool = True, summary: bool = True, publish: bool = True,
+         batch_id: int | None = None) -> LoadResult:
+    """Load one batch of documents into ``store`` (see the module documentation).
+
+    ``batch_id`` names the batch in the rejects log; a batch loaded again with
+    the same id does not write its rejects twice.
+    """
     rejects, chosen = prepare(docs, measurements)
-    rejects_path = store.write_rejects(rejects)
+    if batch_id is None:
+        batch_id = time.time_ns() // 1000
+    rejects_log = BatchLog(store.spark, f"{store.root}/_rejects")
+    rejects_log.append(rejects, batch_id)
+    rejects_path = rejects_log.path
     current_days = store.read("days") if store.has("days") else None
     incoming = merge.incoming_days(chosen)
     if current_days is None:

@@ -5,7 +5,7 @@ Layout below the store root::
     <table>/run=<run id>/period=<yyyy-MM>/part-*.parquet   table data
     _manifest/<version>.json                               committed versions
     _pending/<run id>.json                                 a load in progress
-    _rejects/run=<run id>/                                 rejected documents
+    _rejects/                                              rejected documents, per batch
 
 A load never rewrites files in place.  It writes the new contents of the
 months it touches under a fresh ``run=`` folder and then commits a manifest
@@ -198,14 +198,3 @@ class Store:
             laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{self.root}/{name}/run={run}")
         self._commit(self._applied(doc))
         self.files.delete_own(f"{self.root}/_pending/{run}.json")
-
-    def write_rejects(self, rejects: DataFrame) -> str:
-        """Append rejected documents (with their reason) under a new run folder."""
-        path = f"{self.root}/_rejects/run={uuid.uuid4().hex[:16]}"
-        rejects.write.mode("errorifexists").parquet(path)
-        return path
-
-    def read_rejects(self) -> DataFrame | None:
-        if not self.files.list_names(f"{self.root}/_rejects"):
-            return None
-        return self.spark.read.parquet(f"{self.root}/_rejects")
