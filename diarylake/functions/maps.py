@@ -61,3 +61,9 @@ def normalized_metric(m: Column, name: str) -> Column:
         lambda e: F.replace(e["key"], F.lit(" "), F.lit("_")) == F.lit(name),
     )
     return F.try_element_at(spelled, F.lit(-1))["value"]
+
+
+def last_value(m: Column, key: str) -> Column:
+    """``m[key]``, where a repeated key gives its last value (NULL when absent)."""
+    hits = F.filter(F.coalesce(F.map_entries(m), F.array()), lambda e: e["key"] == F.lit(key))
+    return F.try_element_at(hits, F.lit(-1))["value"]

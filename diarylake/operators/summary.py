@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diarylake.functions.maps import dedup_map, normalized_metric
+from diarylake.functions.maps import last_value, normalized_metric
 from diarylake.operators.flatten import all_items
 from diarylake.schema import MEALS, NUTRIENTS, WEIGHT_NAME, Tables
 
@@ -157,29 +157,51 @@ def daily_from_documents(chosen: DataFrame) -> DataFrame:
     """The daily summary computed straight from chosen documents.
 
     Sums run inside each document with higher-order functions, so there is no
-    shuffle beyond choosing the latest load.  ``goal_*`` come from the goals
-    map, ``weight`` from ``measurements['Weight']`` and calories burned from
-    whichever spelling ('calories burned' or 'calories_burned') comes last.
+    shuffle beyond choosing the latest load.  Each document's foods and
+    exercises are first reduced to small arrays of the needed values, which
+    every sum then reads.  ``goal_*`` come from the goals map, ``weight`` from
+    ``measurements['Weight']`` and calories burned from whichever spelling
+    ('calories burned' or 'calories_burned') comes last.
     """
-    def nutrient(items: Column, n: str) -> Column:
-        return null_sum(F.transform(items, lambda f: F.try_element_at(dedup_map(f["nutrition_information"]), F.lit(n))))
-
-    def meal_items(m: str) -> Column:
-        lists = F.filter(F.coalesce(F.map_entries("meals"), F.array()),
-                         lambda e: (e["key"] == F.lit(m)) & e["value"].isNotNull())
-        return F.flatten(F.transform(lists, lambda e: e["value"]))
-
-    everything = F.coalesce(all_items("meals"), F.array())
-    exercises = F.coalesce(all_items("exercises"), F.array())
+    per_meal = F.transform(
+        F.filter(F.coalesce(F.map_entries("meals"), F.array()), lambda e: e["value"].isNotNull()),
+        lambda e: F.transform(
+            e["value"],
+            lambda f: F.struct(
+                e["key"].alias("meal"),
+                *[last_value(f["nutrition_information"], n).alias(n) for n in NUTRIENTS],
+            ),
+        ),
+    )
+    moves = F.transform(
+        F.coalesce(all_items("exercises"), F.array()),
+        lambda x: F.struct(
+            normalized_metric(x["nutrition_information"], "minutes").alias("minutes"),
+            normalized_metric(x["nutrition_information"], "calories_burned").alias("burned"),
+        ),
+    )
+    reduced = chosen.select(
+        "user_id", "date", "complete", "water", "notes",
+        F.flatten(per_meal).alias("fi"),
+        moves.alias("xi"),
+        *[last_value(F.col("goals"), n).alias(f"goal_{n}") for n in NUTRIENTS],
+        last_value(F.col("measurements"), WEIGHT_NAME).alias("weight"),
+    )
+    fi = F.col("fi")
     cols = [F.col(c) for c in ["user_id", "date", "complete", "water", "notes"]]
-    cols += [nutrient(meal_items(m), n).alias(f"{m}_{n}") for m in MEALS for n in NUTRIENTS]
-    cols += [nutrient(everything, n).alias(f"total_{n}") for n in NUTRIENTS]
-    goals = dedup_map(F.col("goals"))
-    cols += [F.try_element_at(goals, F.lit(n)).alias(f"goal_{n}") for n in NUTRIENTS]
-    cols.append(F.try_element_at(dedup_map(F.col("measurements")), F.lit(WEIGHT_NAME)).alias("weight"))
-    cols.append(null_sum(F.transform(exercises, lambda x: normalized_metric(x["nutrition_information"], "minutes"))).alias("total_exercise_minutes"))
-    cols.append(null_sum(F.transform(exercises, lambda x: normalized_metric(x["nutrition_information"], "calories_burned"))).alias("total_calories_burned"))
-    return chosen.select(*cols)
+    cols += [
+        null_sum(F.transform(F.filter(fi, lambda x: x["meal"] == F.lit(m)), lambda x: x[n])).alias(f"{m}_{n}")
+        for m in MEALS
+        for n in NUTRIENTS
+    ]
+    cols += [null_sum(F.transform(fi, lambda x: x[n])).alias(f"total_{n}") for n in NUTRIENTS]
+    cols += [F.col(f"goal_{n}") for n in NUTRIENTS]
+    cols += [
+        F.col("weight"),
+        null_sum(F.transform(F.col("xi"), lambda x: x["minutes"])).alias("total_exercise_minutes"),
+        null_sum(F.transform(F.col("xi"), lambda x: x["burned"])).alias("total_calories_burned"),
+    ]
+    return reduced.select(*cols)
 
 
 # Reference SQL (DuckDB) over the flat store tables for the summary queries.
