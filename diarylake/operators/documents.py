@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diarylake.functions.dates import parse_day
+from diarylake.functions.maps import dedup_map
 
 DAY_COL = "day"
 REASON_COL = "reject_reason"
@@ -88,10 +89,10 @@ def select_measurements(docs: DataFrame, names: Iterable[str] | None = None) ->
     Nothing is carried from another day.
     """
     if names is None:
-        return docs
+        return docs.withColumn("measurements", dedup_map(F.col("measurements")))
     wanted = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
     return docs.withColumn(
-        "measurements", F.map_filter("measurements", lambda k, v: F.array_contains(wanted, k))
+        "measurements", F.map_filter(dedup_map(F.col("measurements")), lambda k, v: F.array_contains(wanted, k))
     )
 
 
