@@ -191,9 +191,10 @@ class Store:
         self.files.write_text(f"{self.root}/_pending/{run}.json", json.dumps(doc))
         for name, df in frames.items():
             key = next((c for c in ("id", "row_id", "user_id") if c in df.columns), PERIOD)
-            # Range partitioning on (month, key) splits a large month over
-            # several tasks and leaves each file sorted by key, so Parquet
-            # statistics can skip files on key lookups.
+            # Range partitioning on (month, key) keeps each month in few files,
+            # splits a month far larger than the rest over several tasks, and
+            # leaves files sorted by key so Parquet statistics can skip files
+            # on key lookups.
             laid_out = df.repartitionByRange(F.col(PERIOD), F.col(key)).sortWithinPartitions(PERIOD, key)
             laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{self.root}/{name}/run={run}")
         self._commit(self._applied(doc))
