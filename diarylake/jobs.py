@@ -20,7 +20,7 @@ from diarylake.operators import flatten as flat
 from diarylake.operators import summary
 from diarylake.sources.landing import read_doc_lines, read_documents_table, read_flat_tables
 from diarylake.operators import approx as approx_ops
-from diarylake.operators import habits, merge, nest, search, weights
+from diarylake.operators import habits, merge, nest, patterns, search, weights
 from diarylake.plans import ingest as ingest_plan
 from diarylake.plans.views import register_views as _register
 from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, Tables
@@ -561,3 +561,15 @@ def ingest_stream(spark, data_dir):
     work = work_folder(spark, "stream-ingest-checkpoint")
     streams.ingest_stream(_doc_stream(spark, data_dir), store.root, work)
     return Store.open(spark, store.root).read("days")
+
+
+# --- learned patterns ----------------------------------------------------------
+
+def cluster_eating_patterns(spark, data_dir):
+    """Users grouped by how their calories spread over meals and macronutrients."""
+    return patterns.cluster_eating_patterns(_store(spark, data_dir))
+
+
+def predict_day_completion(spark, data_dir):
+    """Every day scored for being marked complete, with a hash-based hold-out."""
+    return patterns.predict_day_completion(_store(spark, data_dir))
