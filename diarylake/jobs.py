@@ -573,3 +573,10 @@ def cluster_eating_patterns(spark, data_dir):
 def predict_day_completion(spark, data_dir):
     """Every day scored for being marked complete, with a hash-based hold-out."""
     return patterns.predict_day_completion(_store(spark, data_dir))
+
+
+# Reference SQL of the search jobs with their standard parameters.
+SEARCH_ALL_TERMS_SQL = search.search_all_terms_sql(SEARCH_ALL_TERMS)
+SEARCH_ANY_TERM_SQL = search.search_any_term_sql(SEARCH_ANY_TERMS)
+SEARCH_PHRASE_SQL = search.search_phrase_sql(SEARCH_PHRASE)
+SEARCH_PREFIX_SQL = search.search_prefix_sql(SEARCH_PREFIX)

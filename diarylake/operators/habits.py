@@ -291,3 +291,19 @@ TOP_BRANDS_SQL = (
     f"from (select f.brand, count(*) as n_foods, count(distinct d.user_id) as n_users {_FOOD_USER} "
     "where f.brand is not null group by 1 order by n_foods desc, brand limit 20)"
 )
+
+
+def _food_name_canonical_sql() -> str:
+    from diarylake.operators.search import _sql_fold
+
+    canonical = f"regexp_replace(regexp_replace({_sql_fold('label')}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+    return (
+        "with c as (select label, count(*) as n from (select case when brand is null then name "
+        "else brand || ' - ' || name end as label from stored_foods) where label is not null group by label) "
+        "select canonical, count(*) as n_variants, cast(sum(n) as bigint) as n_rows, "
+        f"arg_min(label, (-n, label)) as top_variant from (select *, {canonical} as canonical from c) "
+        "group by canonical"
+    )
+
+
+FOOD_NAME_CANONICAL_SQL = _food_name_canonical_sql()

@@ -150,3 +150,83 @@ def replace_day_postings(postings: DataFrame, day_ids: DataFrame, new_tables: Ta
     dropped and the postings of ``new_tables`` (the new rows) are added."""
     kept = postings.join(day_ids.select(F.col("id").alias("day_id")), "day_id", "left_anti")
     return kept.select(*POSTING_COLUMNS, "day_id").unionByName(build_text_index(new_tables))
+
+
+# Reference SQL (DuckDB): the same folding, applied with the same fold table.
+def _sql_fold(expr: str) -> str:
+    from diarylake.functions.text import fold_table
+
+    src, dst = fold_table()
+    return (
+        f"regexp_replace(translate(lower({expr}), '{src.replace(chr(39), chr(39) * 2)}', "
+        f"'{dst.replace(chr(39), chr(39) * 2)}'), '\\p{{Mn}}', '', 'g')"
+    )
+
+
+def _sql_tokens(expr: str) -> str:
+    return f"regexp_extract_all({_sql_fold(expr)}, '[\\p{{L}}\\p{{N}}]+')"
+
+
+def _sql_postings() -> str:
+    parts = [
+        f"select 'stored_days' as table_name, 'notes' as column_name, id as row_id, user_id, date, "
+        f"unnest(t) as token, generate_subscripts(t, 1) as p from (select *, {_sql_tokens('notes')} as t "
+        "from stored_days)"
+    ]
+    for table, column in [("stored_foods", "brand"), ("stored_foods", "name"),
+                          ("stored_exercises", "name"), ("stored_measurements", "name")]:
+        parts.append(
+            f"select '{table}', '{column}', c.id, d.user_id, d.date, unnest(c.t), generate_subscripts(c.t, 1) "
+            f"from (select id, diary_entry, {_sql_tokens(column)} as t from {table}) c "
+            "left join stored_days d on d.id = c.diary_entry"
+        )
+    return " union all ".join(parts)
+
+
+BUILD_TEXT_INDEX_SQL = (
+    "select table_name, column_name, row_id, user_id, date, token, cast(p - 1 as integer) as token_pos "
+    f"from ({_sql_postings()})"
+)
+
+TOKEN_FREQUENCIES_SQL = (
+    "select token, count(distinct table_name || '|' || row_id) as n_rows, count(*) as n_occurrences "
+    f"from ({_sql_postings()}) group by token"
+)
+
+
+def _sql_list(words: list[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+def search_all_terms_sql(terms: Iterable[str]) -> str:
+    return (
+        "select id, brand, name from stored_foods where list_has_all(list_concat("
+        f"coalesce({_sql_tokens('brand')}, []), coalesce({_sql_tokens('name')}, [])), "
+        f"{_sql_list(_folded_terms(terms))})"
+    )
+
+
+def search_any_term_sql(terms: Iterable[str]) -> str:
+    return (
+        "select id, type, name, n_matched from (select *, cast(len(list_distinct(list_filter("
+        f"{_sql_tokens('name')}, lambda x: list_contains({_sql_list(_folded_terms(terms))}, x)))) as integer) "
+        "as n_matched from stored_exercises) where n_matched > 0"
+    )
+
+
+def search_phrase_sql(phrase: str) -> str:
+    words = fold_term(phrase)
+    cond = " and ".join(f"t[i + {j}] = '{w}'" for j, w in enumerate(words))
+    return (
+        f"select id, brand, name from (select *, {_sql_tokens('name')} as t from stored_foods) "
+        f"where len(list_filter(range(1, len(t) + 1), lambda i: {cond})) > 0"
+    )
+
+
+def search_prefix_sql(prefix: str) -> str:
+    folded = "".join(fold_term(prefix))
+    return (
+        "select id, user_id, date, n_tokens from (select *, cast(len(list_filter("
+        f"{_sql_tokens('notes')}, lambda x: starts_with(x, '{folded}'))) as integer) as n_tokens "
+        "from stored_days) where n_tokens > 0"
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from diarylake import jobs
-from diarylake.operators import habits, merge, nest, summary, weights
+from diarylake.operators import documents_sql as docs_sql
+from diarylake.operators import habits, merge, nest, search, summary, weights
 from tests.oracle import assert_same
 
 CASES = {
@@ -39,6 +40,30 @@ CASES = {
     "weight_asof": weights.WEIGHT_ASOF_SQL,
     "weight_change": weights.WEIGHT_CHANGE_SQL,
     "weight_trend_fit": weights.WEIGHT_TREND_FIT_SQL,
+    "validate_documents": docs_sql.VALIDATE_DOCUMENTS_SQL,
+    "select_days": docs_sql.SELECT_DAYS_SQL,
+    "select_measurements": docs_sql.SELECT_MEASUREMENTS_SQL,
+    "latest_load_per_day": docs_sql.LATEST_LOAD_PER_DAY_SQL,
+    "reload_history": docs_sql.RELOAD_HISTORY_SQL,
+    "flatten_entries": docs_sql.FLATTEN_ENTRIES_SQL,
+    "flatten_goals": docs_sql.FLATTEN_GOALS_SQL,
+    "flatten_measurements": docs_sql.FLATTEN_MEASUREMENTS_SQL,
+    "flatten_exercises": docs_sql.FLATTEN_EXERCISES_SQL,
+    "normalize_exercise_metric_keys": docs_sql.NORMALIZE_EXERCISE_METRIC_KEYS_SQL,
+    "metric_catalog": docs_sql.METRIC_CATALOG_SQL,
+    "quantity_parse_report": docs_sql.QUANTITY_PARSE_REPORT_SQL,
+    "split_food_labels": docs_sql.SPLIT_FOOD_LABELS_SQL,
+    "daily_from_documents": docs_sql.DAILY_FROM_DOCUMENTS_SQL,
+    "stream_late_loads": docs_sql.STREAM_LATE_LOADS_SQL,
+    "stream_user_activity": docs_sql.STREAM_USER_ACTIVITY_SQL,
+    "stream_reject_counts": docs_sql.STREAM_REJECT_COUNTS_SQL,
+    "stream_daily_totals": docs_sql.STREAM_DAILY_TOTALS_SQL,
+    "token_frequencies": search.TOKEN_FREQUENCIES_SQL,
+    "search_all_terms": jobs.SEARCH_ALL_TERMS_SQL,
+    "search_any_term": jobs.SEARCH_ANY_TERM_SQL,
+    "search_phrase": jobs.SEARCH_PHRASE_SQL,
+    "search_prefix": jobs.SEARCH_PREFIX_SQL,
+    "food_name_canonical": habits.FOOD_NAME_CANONICAL_SQL,
 }
 
 
@@ -47,7 +72,11 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), CASES[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["daily_summary", "top_foods_per_user", "weight_asof", "audit_foreign_keys"])
+@pytest.mark.parametrize(
+    "name",
+    ["daily_summary", "top_foods_per_user", "weight_asof", "audit_foreign_keys", "latest_load_per_day",
+     "flatten_exercises", "daily_from_documents", "split_food_labels", "token_frequencies", "reload_history"],
+)
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(jobs, name)(spark, odd), CASES[name], odd)
