@@ -350,7 +350,7 @@ def export_documents(spark, data_dir):
 
 def parse_doc_lines(spark, data_dir):
     """Landing lines parsed with the document schema; malformed lines flagged."""
-    return parse_report(parse_lines(_lines(spark, data_dir)))
+    return parse_report(_lines(spark, data_dir))
 
 
 def nest_meals(spark, data_dir):
