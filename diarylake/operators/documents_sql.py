@@ -216,6 +216,7 @@ REBUILD_STORE_SQL = (
     f"select {_id()} as id, user_id, day as date, load_seq, "
     "cast(coalesce(len(flatten(map_values(meals))), 0) as integer) as n_foods, "
     "cast(coalesce(len(flatten(map_values(exercises))), 0) as integer) as n_exercises, "
-    "cast(coalesce(cardinality(measurements), 0) as integer) as n_measurements, true as has_goals "
+    "cast(coalesce(len(list_distinct(list_transform(map_entries(measurements), lambda e: e.key))), 0) as integer) "
+    "as n_measurements, true as has_goals "
     f"from {CHOSEN_SQL}"
 )
