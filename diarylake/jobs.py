@@ -23,7 +23,7 @@ from diarylake.operators import approx as approx_ops
 from diarylake.operators import habits, merge, nest, patterns, search, weights
 from diarylake.plans import ingest as ingest_plan
 from diarylake.plans.views import register_views as _register
-from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, Tables
+from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, VIEW_NAMES, Tables
 from diarylake.session import work_folder
 from diarylake.sources.lines import documents_from_lines, parse_lines, parse_report
 from diarylake.sources.store import Store
@@ -317,6 +317,16 @@ def load_one_day(spark, data_dir):
     return spark.table("daily").where((F.col("user_id") == user) & (F.col("date") == F.lit(day)))
 
 
+REGISTER_VIEWS_SQL = " union all ".join(
+    f"select '{view}' as view_name, count(*) as row_count from {STORE_FILE_NAMES[member]}"
+    for member, view in VIEW_NAMES.items()
+) + " union all select 'daily' as view_name, count(*) as row_count from stored_days"
+
+WRITE_STORE_TABLES_SQL = (
+    "select *, coalesce(strftime(date, '%Y-%m'), substr(diary_entry, 1, 7)) as period from stored_foods"
+)
+
+
 def register_views(spark, data_dir):
     """Publish the tables and daily to SQL; rows a count over each returns."""
     names = _register(spark, _store(spark, data_dir))
@@ -330,7 +340,9 @@ def register_views(spark, data_dir):
 def export_documents(spark, data_dir):
     """Write one JSON document per stored day and read the folder back."""
     folder = work_folder(spark, "export")
-    nest.assemble_documents(_store(spark, data_dir)).write.mode("errorifexists").json(folder)
+    nest.assemble_documents(_store(spark, data_dir), keep_null_measurements=True).write.mode(
+        "errorifexists"
+    ).json(folder)
     lines = spark.read.text(folder).select(
         F.lit(folder).alias("source_file"), F.lit(0).cast("long").alias("line_no"),
         F.current_timestamp().alias("received_at"), F.col("value").alias("body"),

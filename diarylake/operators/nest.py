@@ -47,13 +47,16 @@ def _metric_map(df: DataFrame, fixed: list[str]) -> Column:
     return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
 
 
-def assemble_documents(tables: Tables) -> DataFrame:
+def assemble_documents(tables: Tables, keep_null_measurements: bool = False) -> DataFrame:
     """One nested document per stored day, in the landing document shape.
 
     Children join their day by ``diary_entry``; orphans are left out.  Food
     labels are re-joined as ``brand - name`` in ``short_name``; quantities
     become text; only non-NULL metrics enter the maps; missing parts become
-    empty maps.  Flattening the result gives back the same labels and values.
+    empty maps.  A repeated measurement name keeps the row with the greatest
+    ``pos``; with ``keep_null_measurements`` a name whose value is NULL stays
+    in the map (as when documents are exported).  Flattening the result gives
+    back the same labels and values.
     """
     days = tables.days
     ids = days.select(F.col("id").alias("diary_entry"))
@@ -95,9 +98,9 @@ def assemble_documents(tables: Tables) -> DataFrame:
         goals = goals.select("diary_entry", F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull()).alias("goals"))
     else:
         goals = goals.select("diary_entry", F.create_map().cast("map<string,double>").alias("goals"))
+    rows = tables.measurements if keep_null_measurements else tables.measurements.where(F.col("value").isNotNull())
     measurements = (
-        tables.measurements.where(F.col("value").isNotNull())
-        .groupBy("diary_entry", "name")
+        rows.groupBy("diary_entry", "name")
         .agg(F.max_by("value", "pos").alias("value"))
         .groupBy("diary_entry")
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("measurements"))
@@ -134,3 +137,17 @@ NEST_EXERCISES_SQL = (
     "select diary_entry, type, list(struct_pack(pos := pos, name := name, minutes := minutes, "
     "calories_burned := calories_burned) order by pos) as items from stored_exercises group by diary_entry, type"
 )
+
+EXPORT_DOCUMENTS_SQL = (
+    "select d.user_id, strftime(d.date, '%Y-%m-%d') as date, d.load_seq, "
+    "coalesce(f.meal_keys, []) as meal_keys, cast(coalesce(f.n, 0) as integer) as n_foods, "
+    "cast(coalesce(x.n, 0) as integer) as n_exercises, cast(coalesce(m.n, 0) as integer) as n_measurements, "
+    "g.calories as goal_calories from stored_days d "
+    "left join (select diary_entry, list_sort(list_distinct(list(meal))) as meal_keys, count(*) as n "
+    "from stored_foods group by 1) f on f.diary_entry = d.id "
+    "left join (select diary_entry, count(*) as n from stored_exercises group by 1) x on x.diary_entry = d.id "
+    "left join (select diary_entry, count(distinct name) as n from stored_measurements group by 1) m "
+    "on m.diary_entry = d.id "
+    "left join (select * from (select diary_entry, calories, row_number() over (partition by diary_entry "
+    "order by pos) as rn from stored_goals) where rn = 1) g on g.diary_entry = d.id"
+)
