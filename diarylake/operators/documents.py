@@ -107,16 +107,43 @@ def measurement_rows(docs: DataFrame, names: Iterable[str] | None = None) -> Dat
 def load_order(*, tiebreak: bool = True) -> Column:
     """Ordering key of loads of one day: the higher ``load_seq`` wins, then the
     later ``received_at``; among documents equal in both, the greater hash of
-    the whole document, so the choice never depends on partitioning."""
+    the whole content, so the choice never depends on partitioning."""
     parts = [F.col("load_seq"), F.col("received_at")]
     if tiebreak:
-        parts.append(F.sha2(F.to_json(F.struct(*_content_columns())), 256))
+        parts.append(content_hash())
     return F.struct(*parts)
 
 
-def _content_columns() -> list[str]:
-    return ["user_id", "load_seq", "date", "complete", "water", "notes", "goals", "totals",
-            "meals", "exercises", "measurements"]
+def content_hash() -> Column:
+    """A 64-bit hash of a document's whole content, nested maps included.
+
+    Maps are hashed as their entry arrays (in map order), so no JSON text is
+    built.
+    """
+    def entries(m: Column) -> Column:
+        return F.map_entries(m)
+
+    def items(m: str, fields: list[str]) -> Column:
+        return F.transform(
+            F.map_entries(F.col(m)),
+            lambda e: F.struct(
+                e["key"],
+                F.transform(
+                    e["value"],
+                    lambda f: F.struct(
+                        *[f[x] for x in fields], entries(f["nutrition_information"]).alias("ni")
+                    ),
+                ),
+            ),
+        )
+
+    return F.xxhash64(
+        F.col("user_id"), F.col("load_seq"), F.col("date"), F.col("complete"), F.col("water"), F.col("notes"),
+        entries(F.col("goals")), entries(F.col("totals")),
+        items("meals", ["short_name", "name", "quantity", "unit"]),
+        items("exercises", ["name"]),
+        entries(F.col("measurements")),
+    )
 
 
 def latest_load_per_day(valid: DataFrame) -> DataFrame:
