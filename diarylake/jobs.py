@@ -25,7 +25,7 @@ from diarylake.plans import ingest as ingest_plan
 from diarylake.plans.views import register_views as _register
 from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, VIEW_NAMES, Tables
 from diarylake.session import work_folder
-from diarylake.sources.lines import documents_from_lines, parse_lines, parse_report
+from diarylake.sources.lines import documents_from_lines, parse_lines, parse_report, route_lines
 from diarylake.sources.store import Store
 from diarylake.streaming import jobs as streams
 from diarylake.streaming.sinks import BatchLog
@@ -132,8 +132,9 @@ def widen_food_metrics(spark, data_dir):
 # --- summaries over the store ---------------------------------------------
 
 def daily_summary(spark, data_dir):
-    """The daily view over the store."""
-    return summary.daily(_store(spark, data_dir))
+    """The daily summary over the store, published as the SQL view ``daily``."""
+    _register(spark, _store(spark, data_dir))
+    return spark.table("daily")
 
 
 def meal_nutrients(spark, data_dir):
@@ -361,8 +362,14 @@ def export_documents(spark, data_dir):
 
 
 def parse_doc_lines(spark, data_dir):
-    """Landing lines parsed with the document schema; malformed lines flagged."""
-    return parse_report(_lines(spark, data_dir))
+    """Landing lines parsed with the document schema; malformed lines quarantined.
+
+    Malformed lines go to a quarantine folder and well-formed ones are handed
+    on as documents; the result reports every line.
+    """
+    lines = _lines(spark, data_dir)
+    route_lines(lines, work_folder(spark, "quarantine"))
+    return parse_report(lines)
 
 
 def nest_meals(spark, data_dir):
