@@ -104,21 +104,21 @@ def measurement_rows(docs: DataFrame, names: Iterable[str] | None = None) -> Dat
     )
 
 
-def load_order(*, tiebreak: bool = True) -> Column:
+def load_order(columns: list[str], *, tiebreak: bool = True) -> Column:
     """Ordering key of loads of one day: the higher ``load_seq`` wins, then the
     later ``received_at``; among documents equal in both, the greater hash of
     the whole content, so the choice never depends on partitioning."""
     parts = [F.col("load_seq"), F.col("received_at")]
     if tiebreak:
-        parts.append(content_hash())
+        parts.append(content_hash(columns))
     return F.struct(*parts)
 
 
-def content_hash() -> Column:
+def content_hash(columns: list[str]) -> Column:
     """A 64-bit hash of a document's whole content, nested maps included.
 
     Maps are hashed as their entry arrays (in map order), so no JSON text is
-    built.
+    built.  Only the document fields among ``columns`` take part.
     """
     def entries(m: Column) -> Column:
         return F.map_entries(m)
@@ -137,13 +137,15 @@ def content_hash() -> Column:
             ),
         )
 
-    return F.xxhash64(
-        F.col("user_id"), F.col("load_seq"), F.col("date"), F.col("complete"), F.col("water"), F.col("notes"),
-        entries(F.col("goals")), entries(F.col("totals")),
-        items("meals", ["short_name", "name", "quantity", "unit"]),
-        items("exercises", ["name"]),
-        entries(F.col("measurements")),
-    )
+    parts = {
+        "user_id": F.col("user_id"), "load_seq": F.col("load_seq"), "date": F.col("date"),
+        "complete": F.col("complete"), "water": F.col("water"), "notes": F.col("notes"),
+        "goals": entries(F.col("goals")), "totals": entries(F.col("totals")),
+        "meals": items("meals", ["short_name", "name", "quantity", "unit"]),
+        "exercises": items("exercises", ["name"]),
+        "measurements": entries(F.col("measurements")),
+    }
+    return F.xxhash64(*[expr for name, expr in parts.items() if name in columns])
 
 
 def latest_load_per_day(valid: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def latest_load_per_day(valid: DataFrame) -> DataFrame:
     one buffered row per task, not a sorted window partition.
     """
     doc_cols = [c for c in valid.columns if c not in ("user_id", "date")]
-    winner = F.max_by(F.struct(*doc_cols), load_order())
+    winner = F.max_by(F.struct(*doc_cols), load_order(valid.columns))
     return (
         valid.groupBy("user_id", "date")
         .agg(winner.alias("w"), F.count(F.lit(1)).alias("n_loads"))
