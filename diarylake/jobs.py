@@ -23,7 +23,7 @@ from diarylake.operators import approx as approx_ops
 from diarylake.operators import habits, merge, nest, patterns, search, weights
 from diarylake.plans import ingest as ingest_plan
 from diarylake.plans.views import register_views as _register
-from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, VIEW_NAMES, Tables
+from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, VIEW_NAMES
 from diarylake.session import work_folder
 from diarylake.sources.lines import documents_from_lines, parse_lines, parse_report, route_lines
 from diarylake.sources.store import Store
@@ -185,11 +185,6 @@ def _incoming(spark, data_dir):
     return merge.incoming_days(_chosen(spark, data_dir))
 
 
-def _existing_ids(spark, data_dir):
-    t = _store(spark, data_dir)
-    return merge.find_existing_days(t.days, _incoming(spark, data_dir)).select("id")
-
-
 def find_existing_days(spark, data_dir):
     """Stored days that the incoming batch loads again."""
     return merge.find_existing_days(_store(spark, data_dir).days, _incoming(spark, data_dir))

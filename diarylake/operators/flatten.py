@@ -24,7 +24,6 @@ from diarylake.functions.labels import food_label, split_label
 from diarylake.functions.maps import dedup_map, normalize_metric_keys, sorted_entries
 from diarylake.functions.quantities import parse_decimal
 from diarylake.schema import (
-    CHILD_KEYS,
     EXERCISE_FIXED,
     EXERCISE_METRICS,
     FOOD_FIXED,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from diarylake.functions.dates import day_text
 from diarylake.functions.labels import joined_label
-from diarylake.operators.summary import first_goals
 from diarylake.schema import EXERCISE_FIXED, FOOD_FIXED, GOAL_FIXED, Tables
 
 
