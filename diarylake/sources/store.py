@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,6 +164,109 @@ class Store:
             out = self.spark.createDataFrame([], schema)
         return out if keep_period else out.drop(PERIOD)
 
+    # -- writing ----------------------------------------------------------
+    def write(self, updates: dict[str, DataFrame], periods: Iterable[str] | None,
+              fixed: dict[str, list[str]] | None = None) -> None:
+        """Replace the given months of each table with the rows supplied.
+
+        ``updates`` maps table names to the complete new contents of the
+        months in ``periods`` (with or without a ``period`` column).  With
+        ``periods=None`` the tables are replaced whole.  Months listed but
+        absent from the new rows become empty.  Nothing is visible to readers
+        until every table is written and the new manifest is committed.
+        """
+        run = uuid.uuid4().hex[:16]
+        fixed = fixed or {}
+        frames, schemas = {}, {}
+        for name, df in updates.items():
+            df = with_period(df)
+            old = self.schema(name) if name in self.tables else None
+            schema = merged_schema(old, df.schema, fixed.get(name, []))
+            frames[name] = df.select(
+                *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in schema.fields]
+            )
+            schemas[name] = schema.json()
+        doc = {"run": run, "base_version": self.version, "schemas": schemas,
+               "periods": None if periods is None else sorted(set(periods))}
+        self.files.write_text(f"{self.root}/_pending/{run}.json", json.dumps(doc))
+
+        def write_one(name: str, df: DataFrame) -> None:
+            key = next((c for c in ("id", "row_id", "user_id") if c in df.columns), PERIOD)
+            # Range partitioning on (month, key) keeps each month in few files,
+            # splits a month far larger than the rest over several tasks, and
+            # leaves files sorted by key so Parquet statistics can skip files
+            # on key lookups.
+            laid_out = df.repartitionByRange(F.col(PERIOD), F.col(key)).sortWithinPartitions(PERIOD, key)
+            laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{self.root}/{name}/run={run}")
+
+        # The tables are written as concurrent Spark jobs so that their tasks
+        # and file commits overlap; the version is committed only after all
+        # of them succeeded.
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            for done in [pool.submit(write_one, name, df) for name, df in frames.items()]:
+                done.result()
+        self._commit(self._applied(doc))
+
+    def _applied(self, doc: dict) -> dict:
+        """The manifest tables after a written run: its months point at its folder."""
+        tables = json.loads(json.dumps(self.tables))
+        for name, schema in doc["schemas"].items():
+            entry = tables.setdefault(name, {"periods": {}})
+            entry["schema"] = schema
+            if doc["periods"] is None:
+                entry["periods"] = {}
+            else:
+                for p in doc["periods"]:
+                    entry["periods"].pop(p, None)
+            prefix = f"{PERIOD}="
+            for folder in self.files.list_names(f"{self.root}/{name}/run={doc['run']}"):
+                if folder.startswith(prefix):
+                    entry["periods"][folder[len(prefix):]] = doc["run"]
+        return tables
+
+    def _commit(self, tables: dict) -> None:
+        version = self.version + 1
+        body = json.dumps({"version": version, "tables": tables}, sort_keys=True)
+        self.files.write_text(f"{self._manifest_dir()}/{version:012d}.json", body)
+        self.version, self.tables = version, tables
+
+    # -- reading ----------------------------------------------------------
+    def has(self, table: str) -> bool:
+        return table in self.tables
+
+    def schema(self, table: str) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.tables[table]["schema"]))
+
+    def periods(self, table: str) -> list[str]:
+        return sorted(self.tables.get(table, {}).get("periods", {}))
+
+    def read(self, table: str, periods: Iterable[str] | None = None, keep_period: bool = False) -> DataFrame:
+        """The committed rows of ``table``, optionally only of some months.
+
+        Only the month folders asked for are listed and scanned.
+        """
+        schema = self.schema(table)
+        where = self.tables[table]["periods"]
+        wanted = sorted(where) if periods is None else sorted(set(periods) & set(where))
+        by_run: dict[str, list[str]] = {}
+        for p in wanted:
+            by_run.setdefault(where[p], []).append(p)
+        parts = []
+        for run, ps in sorted(by_run.items()):
+            base = f"{self.root}/{table}/run={run}"
+            parts.append(
+                self.spark.read.schema(schema).option("basePath", base)
+                .parquet(*[f"{base}/{PERIOD}={p}" for p in ps])
+            )
+        if parts:
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+        else:
+            out = self.spark.createDataFrame([], schema)
+        return out if keep_period else out.drop(PERIOD)
+
     # -- writing ----------------------------------------------------------
     def write(self, updates: dict[str, DataFrame], periods: Iterable[str] | None,
               fixed: dict[str, list[str]] | None = None) -> None:
