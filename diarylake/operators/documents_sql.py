@@ -220,3 +220,79 @@ REBUILD_STORE_SQL = (
     "as n_measurements, true as has_goals "
     f"from {CHOSEN_SQL}"
 )
+
+
+# --- the store after loading the batch --------------------------------------
+# CTEs after_days, after_foods, after_exercises, after_goals and
+# after_measurements: every stored row not of a winning day, plus the winning
+# documents flattened.
+
+_FOOD_METRICS = ["calories", "carbohydrates", "fat", "fiber", "protein", "sodium", "sugar"]
+_QUANTITY = (
+    "case when regexp_matches(f.quantity, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') "
+    "then cast(regexp_replace(f.quantity, '^\\s+|\\s+$', '', 'g') as double) end"
+)
+_FOOD_LABEL = (
+    "case when f.short_name is null or f.short_name = '' then (case when strpos(f.name, ', ') > 0 "
+    "then substr(f.name, 1, strpos(f.name, ', ') - 1) else f.name end) else f.short_name end"
+)
+
+AFTER_LOAD_CTES = (
+    f"with w as (select *, {_id()} as wid from {_WINNERS}), "
+    "after_days as (select id, user_id, date, complete, water, notes, load_seq from stored_days s "
+    "where not exists (select 1 from w where w.user_id = s.user_id and w.day = s.date) "
+    "union all select wid, user_id, day, complete, water, notes, load_seq from w), "
+    "wf as (select wid, user_id, day, meal, f, cast(row_number() over (partition by wid order by meal, mi, fi) - 1 "
+    "as integer) as pos from (select wid, user_id, day, meal, mi, unnest(lst) as f, generate_subscripts(lst, 1) as fi "
+    "from (select wid, user_id, day, e.key as meal, e.value as lst, mi from (select wid, user_id, day, "
+    "unnest(map_entries(meals)) as e, generate_subscripts(map_entries(meals), 1) as mi from w)) "
+    "where lst is not null)), "
+    "wl as (select *, " + _FOOD_LABEL + " as label from wf), "
+    "after_foods as (select id, diary_entry, user_id, date, pos, meal, brand, name, quantity, unit, "
+    + ", ".join(_FOOD_METRICS)
+    + " from stored_foods where diary_entry not in (select wid from w) union all "
+    "select wid || '#' || cast(pos as varchar), wid, user_id, day, pos, meal, "
+    "case when strpos(label, ' - ') > 0 then substr(label, 1, strpos(label, ' - ') - 1) end, "
+    "case when strpos(label, ' - ') > 0 then substr(label, strpos(label, ' - ') + 3) else label end, "
+    f"{_QUANTITY}, f.unit, "
+    + ", ".join(_lastkey("f.nutrition_information", m) for m in _FOOD_METRICS)
+    + " from wl), "
+    "wx as (select * from " + _EXERCISE_ENTRIES.replace(CHOSEN_SQL, "w") + "), "
+    "after_exercises as (select id, diary_entry, user_id, date, pos, type, name, calories_burned, minutes "
+    "from stored_exercises where diary_entry not in (select wid from w) union all "
+    f"select {_id()} || '#' || cast(pos as varchar), {_id()}, user_id, day, pos, type, item.name, "
+    f"{_last('item.nutrition_information', 'calories_burned')}, {_last('item.nutrition_information', 'minutes')} "
+    "from wx), "
+    "after_goals as (select id, diary_entry, user_id, date, pos, " + ", ".join(_FOOD_METRICS)
+    + " from stored_goals where diary_entry not in (select wid from w) union all "
+    "select wid || '#0', wid, user_id, day, 0, " + ", ".join(_lastkey("goals", m) for m in _FOOD_METRICS)
+    + " from w), "
+    "wm as (select * from " + _MEASUREMENTS.replace(CHOSEN_SQL, "w") + "), "
+    "after_measurements as (select id, diary_entry, user_id, date, pos, name, value from stored_measurements "
+    "where diary_entry not in (select wid from w) union all "
+    f"select {_id()} || '#' || cast(pos as varchar), {_id()}, user_id, day, cast(pos as integer), name, value "
+    "from (select *, row_number() over (partition by user_id, day order by name) - 1 as pos from wm)) "
+)
+
+REPLACE_DAYS_SQL = AFTER_LOAD_CTES + "select * from after_foods"
+
+
+def _after_daily_sql() -> str:
+    from diarylake.operators.summary import daily_summary_sql
+
+    return AFTER_LOAD_CTES + daily_summary_sql(
+        "after_days", "after_foods", "after_exercises", "after_goals", "after_measurements"
+    )
+
+
+def _after_postings_sql() -> str:
+    from diarylake.operators.search import build_text_index_sql
+
+    return AFTER_LOAD_CTES + build_text_index_sql({
+        "stored_days": "after_days", "stored_foods": "after_foods", "stored_exercises": "after_exercises",
+        "stored_measurements": "after_measurements",
+    })
+
+
+DAILY_INCREMENTAL_SQL = _after_daily_sql()
+UPDATE_TEXT_INDEX_SQL = _after_postings_sql()

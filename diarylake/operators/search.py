@@ -167,26 +167,36 @@ def _sql_tokens(expr: str) -> str:
     return f"regexp_extract_all({_sql_fold(expr)}, '[\\p{{L}}\\p{{N}}]+')"
 
 
-def _sql_postings() -> str:
+def _sql_postings(source: dict[str, str] | None = None) -> str:
+    """Postings of the five text columns; ``source`` maps table names to the relations read."""
+    src = source or {}
+
+    def rel(t: str) -> str:
+        return src.get(t, t)
+
     parts = [
         f"select 'stored_days' as table_name, 'notes' as column_name, id as row_id, user_id, date, "
         f"unnest(t) as token, generate_subscripts(t, 1) as p from (select *, {_sql_tokens('notes')} as t "
-        "from stored_days)"
+        f"from {rel('stored_days')})"
     ]
     for table, column in [("stored_foods", "brand"), ("stored_foods", "name"),
                           ("stored_exercises", "name"), ("stored_measurements", "name")]:
         parts.append(
             f"select '{table}', '{column}', c.id, d.user_id, d.date, unnest(c.t), generate_subscripts(c.t, 1) "
-            f"from (select id, diary_entry, {_sql_tokens(column)} as t from {table}) c "
-            "left join stored_days d on d.id = c.diary_entry"
+            f"from (select id, diary_entry, {_sql_tokens(column)} as t from {rel(table)}) c "
+            f"left join {rel('stored_days')} d on d.id = c.diary_entry"
         )
     return " union all ".join(parts)
 
 
-BUILD_TEXT_INDEX_SQL = (
-    "select table_name, column_name, row_id, user_id, date, token, cast(p - 1 as integer) as token_pos "
-    f"from ({_sql_postings()})"
-)
+def build_text_index_sql(source: dict[str, str] | None = None) -> str:
+    return (
+        "select table_name, column_name, row_id, user_id, date, token, cast(p - 1 as integer) as token_pos "
+        f"from ({_sql_postings(source)})"
+    )
+
+
+BUILD_TEXT_INDEX_SQL = build_text_index_sql()
 
 TOKEN_FREQUENCIES_SQL = (
     "select token, count(distinct table_name || '|' || row_id) as n_rows, count(*) as n_occurrences "

@@ -231,6 +231,36 @@ EXERCISE_TOTALS_SQL = (
     "from stored_exercises e join stored_days d on d.id = e.diary_entry group by d.user_id, d.date"
 )
 
+def daily_summary_sql(days: str = "stored_days", foods: str = "stored_foods", exercises: str = "stored_exercises",
+                      goals: str = "stored_goals", measurements: str = "stored_measurements") -> str:
+    """Reference SQL of the daily summary over the named tables."""
+    first_goals = (
+        "select * from (select g.*, row_number() over (partition by diary_entry order by pos) as rn "
+        f"from {goals} g) where rn = 1"
+    )
+    return (
+        "select d.user_id, d.date, d.complete, d.water, d.notes, "
+        + ", ".join(f"fm.{c}" for c in MEAL_COLUMNS)
+        + ", "
+        + ", ".join(f"ft.{c}" for c in TOTAL_COLUMNS)
+        + ", "
+        + ", ".join(f"g.{n} as goal_{n}" for n in NUTRIENTS)
+        + f", w.weight, x.total_exercise_minutes, x.total_calories_burned from {days} d "
+        + "left join (select f.diary_entry, "
+        + ", ".join(f"sum(case when f.meal = '{m}' then f.{n} end) as {m}_{n}" for m in MEALS for n in NUTRIENTS)
+        + f" from {foods} f group by f.diary_entry) fm on fm.diary_entry = d.id "
+        + "left join (select f.diary_entry, "
+        + ", ".join(f"sum(f.{n}) as total_{n}" for n in NUTRIENTS)
+        + f" from {foods} f group by f.diary_entry) ft on ft.diary_entry = d.id "
+        + f"left join ({first_goals}) g on g.diary_entry = d.id "
+        + "left join (select diary_entry, avg(case when name = 'Weight' then value end) as weight "
+        + f"from {measurements} group by diary_entry) w on w.diary_entry = d.id "
+        + "left join (select diary_entry, sum(minutes) as total_exercise_minutes, "
+        + f"sum(calories_burned) as total_calories_burned from {exercises} group by diary_entry) x "
+        + "on x.diary_entry = d.id"
+    )
+
+
 _FIRST_GOALS_SQL = (
     "select * from (select g.*, row_number() over (partition by diary_entry order by pos) as rn "
     "from stored_goals g) where rn = 1"
@@ -242,27 +272,7 @@ DAILY_GOALS_SQL = (
     + f" from stored_days d left join ({_FIRST_GOALS_SQL}) g on g.diary_entry = d.id"
 )
 
-DAILY_SUMMARY_SQL = (
-    "select d.user_id, d.date, d.complete, d.water, d.notes, "
-    + ", ".join(f"fm.{c}" for c in MEAL_COLUMNS)
-    + ", "
-    + ", ".join(f"ft.{c}" for c in TOTAL_COLUMNS)
-    + ", "
-    + ", ".join(f"g.{n} as goal_{n}" for n in NUTRIENTS)
-    + ", w.weight, x.total_exercise_minutes, x.total_calories_burned from stored_days d "
-    + "left join (select f.diary_entry, "
-    + ", ".join(f"sum(case when f.meal = '{m}' then f.{n} end) as {m}_{n}" for m in MEALS for n in NUTRIENTS)
-    + " from stored_foods f group by f.diary_entry) fm on fm.diary_entry = d.id "
-    + "left join (select f.diary_entry, "
-    + ", ".join(f"sum(f.{n}) as total_{n}" for n in NUTRIENTS)
-    + " from stored_foods f group by f.diary_entry) ft on ft.diary_entry = d.id "
-    + f"left join ({_FIRST_GOALS_SQL}) g on g.diary_entry = d.id "
-    + "left join (select diary_entry, avg(case when name = 'Weight' then value end) as weight "
-    + "from stored_measurements group by diary_entry) w on w.diary_entry = d.id "
-    + "left join (select diary_entry, sum(minutes) as total_exercise_minutes, "
-    + "sum(calories_burned) as total_calories_burned from stored_exercises group by diary_entry) x "
-    + "on x.diary_entry = d.id"
-)
+DAILY_SUMMARY_SQL = daily_summary_sql()
 
 NET_CALORIES_SQL = (
     "select d.user_id, d.date, f.total_calories, x.total_calories_burned, "

@@ -80,3 +80,17 @@ def test_job_matches_reference_sql(spark, sf001, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(jobs, name)(spark, odd), CASES[name], odd)
+
+
+LOADS = {
+    "ingest_documents": docs_sql.INGEST_DOCUMENTS_SQL,
+    "replace_days": docs_sql.REPLACE_DAYS_SQL,
+    "daily_incremental": docs_sql.DAILY_INCREMENTAL_SQL,
+    "update_text_index": docs_sql.UPDATE_TEXT_INDEX_SQL,
+    "rebuild_store": docs_sql.REBUILD_STORE_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOADS))
+def test_load_jobs_match_reference_sql(spark, sf0001, name):
+    assert_same(getattr(jobs, name)(spark, sf0001), LOADS[name], sf0001)
