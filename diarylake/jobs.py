@@ -208,14 +208,17 @@ def audit_foreign_keys(spark, data_dir):
 
 
 def _snapshot_store(spark, data_dir, name, index=False, summary=False) -> Store:
+    """A new store whose base version is the folder's flat snapshot (not copied)."""
     store = Store.open(spark, work_folder(spark, name))
-    ingest_plan.write_tables(store, _store(spark, data_dir), index=index, summary=summary)
+    paths = {m: os.path.join(data_dir, f"{f}.parquet") for m, f in STORE_FILE_NAMES.items()}
+    ingest_plan.adopt_tables(store, paths, index=index, summary=summary)
     return store
 
 
 def write_store_tables(spark, data_dir):
     """Write the five tables by month and read them back; returns the food table."""
-    store = _snapshot_store(spark, data_dir, "write-store")
+    store = Store.open(spark, work_folder(spark, "write-store"))
+    ingest_plan.write_tables(store, _store(spark, data_dir), index=False, summary=False)
     for member in ingest_plan.MEMBERS:
         store.read(member)
     return store.read("foods", keep_period=True)

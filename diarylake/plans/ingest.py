@@ -80,6 +80,23 @@ def write_tables(store: Store, tables: Tables, index: bool = True, summary: bool
     store.write(updates, None, FIXED_COLUMNS)
 
 
+def adopt_tables(store: Store, paths: dict[str, str], index: bool = True, summary: bool = True) -> None:
+    """Start ``store`` from flat table files (member name -> path) without copying them.
+
+    Postings and the daily summary, which are derived, are computed and
+    written by month.
+    """
+    store.adopt({m: paths[m] for m in MEMBERS}, FIXED_COLUMNS)
+    tables = store_tables(store)
+    updates = {}
+    if index:
+        updates["postings"] = build_text_index(tables)
+    if summary:
+        updates["daily"] = daily(tables)
+    if updates:
+        store.write(updates, None, FIXED_COLUMNS)
+
+
 def prepare(docs: DataFrame, measurements: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a batch into (rejects, chosen documents).
 

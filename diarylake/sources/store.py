@@ -7,6 +7,10 @@ Layout below the store root::
     _pending/<run id>.json                                 a load in progress
     _rejects/                                              rejected documents, per batch
 
+A store may also *adopt* flat Parquet tables as its base version: their rows
+count for every month no load has rewritten yet, so a store can start from an
+existing snapshot without copying it.
+
 A load never rewrites files in place.  It writes the new contents of the
 months it touches under a fresh ``run=`` folder and then commits a manifest
 version that points those months at the new folder; every other month keeps
@@ -113,9 +117,13 @@ class Store:
             entry["schema"] = schema
             if doc["periods"] is None:
                 entry["periods"] = {}
+                entry.pop("base", None)
+                entry.pop("replaced", None)
             else:
                 for p in doc["periods"]:
                     entry["periods"].pop(p, None)
+                if entry.get("base"):
+                    entry["replaced"] = sorted(set(entry.get("replaced", [])) | set(doc["periods"]))
             prefix = f"{PERIOD}="
             for folder in self.files.list_names(f"{self.root}/{name}/run={doc['run']}"):
                 if folder.startswith(prefix):
@@ -136,6 +144,7 @@ class Store:
         return T.StructType.fromJson(json.loads(self.tables[table]["schema"]))
 
     def periods(self, table: str) -> list[str]:
+        """Months of ``table`` held in the store's own folders (not in an adopted base)."""
         return sorted(self.tables.get(table, {}).get("periods", {}))
 
     def read(self, table: str, periods: Iterable[str] | None = None, keep_period: bool = False) -> DataFrame:
@@ -156,6 +165,9 @@ class Store:
                 self.spark.read.schema(schema).option("basePath", base)
                 .parquet(*[f"{base}/{PERIOD}={p}" for p in ps])
             )
+        base = self.tables[table].get("base")
+        if base:
+            parts.append(self._read_base(table, schema, periods))
         if parts:
             out = parts[0]
             for p in parts[1:]:
@@ -164,6 +176,36 @@ class Store:
             out = self.spark.createDataFrame([], schema)
         return out if keep_period else out.drop(PERIOD)
 
+    def _read_base(self, table: str, schema: T.StructType, periods: Iterable[str] | None) -> DataFrame:
+        """Rows of an adopted snapshot whose month has not been rewritten since."""
+        entry = self.tables[table]
+        raw = self.spark.read.parquet(entry["base"])
+        have = {c.lower() for c in raw.columns}
+        rows = with_period(raw.select(
+            *[(F.col(f.name) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in schema.fields if f.name != PERIOD]
+        ))
+        replaced = entry.get("replaced", [])
+        if replaced:
+            rows = rows.where(~F.col(PERIOD).isin(replaced))
+        if periods is not None:
+            rows = rows.where(F.col(PERIOD).isin(sorted(set(periods))))
+        return rows.select(*[f.name for f in schema.fields])
+
+    def adopt(self, paths: dict[str, str], fixed: dict[str, list[str]] | None = None) -> None:
+        """Make flat Parquet tables the store's base version without copying them.
+
+        Each later write of some months shadows those months of the base;
+        :meth:`write` with ``periods=None`` replaces a table whole.  Months are
+        derived from each row's date (or its key) when read.
+        """
+        fixed = fixed or {}
+        tables = json.loads(json.dumps(self.tables))
+        for name, path in paths.items():
+            schema = merged_schema(None, self.spark.read.parquet(path).schema, fixed.get(name, []))
+            tables[name] = {"schema": schema.json(), "periods": {}, "base": path, "replaced": []}
+        self._commit(tables)
+
     # -- writing ----------------------------------------------------------
     def write(self, updates: dict[str, DataFrame], periods: Iterable[str] | None,
               fixed: dict[str, list[str]] | None = None) -> None:
@@ -216,9 +258,13 @@ class Store:
             entry["schema"] = schema
             if doc["periods"] is None:
                 entry["periods"] = {}
+                entry.pop("base", None)
+                entry.pop("replaced", None)
             else:
                 for p in doc["periods"]:
                     entry["periods"].pop(p, None)
+                if entry.get("base"):
+                    entry["replaced"] = sorted(set(entry.get("replaced", [])) | set(doc["periods"]))
             prefix = f"{PERIOD}="
             for folder in self.files.list_names(f"{self.root}/{name}/run={doc['run']}"):
                 if folder.startswith(prefix):
@@ -239,6 +285,7 @@ class Store:
         return T.StructType.fromJson(json.loads(self.tables[table]["schema"]))
 
     def periods(self, table: str) -> list[str]:
+        """Months of ``table`` held in the store's own folders (not in an adopted base)."""
         return sorted(self.tables.get(table, {}).get("periods", {}))
 
     def read(self, table: str, periods: Iterable[str] | None = None, keep_period: bool = False) -> DataFrame:
@@ -259,6 +306,9 @@ class Store:
                 self.spark.read.schema(schema).option("basePath", base)
                 .parquet(*[f"{base}/{PERIOD}={p}" for p in ps])
             )
+        base = self.tables[table].get("base")
+        if base:
+            parts.append(self._read_base(table, schema, periods))
         if parts:
             out = parts[0]
             for p in parts[1:]:
@@ -267,6 +317,36 @@ class Store:
             out = self.spark.createDataFrame([], schema)
         return out if keep_period else out.drop(PERIOD)
 
+    def _read_base(self, table: str, schema: T.StructType, periods: Iterable[str] | None) -> DataFrame:
+        """Rows of an adopted snapshot whose month has not been rewritten since."""
+        entry = self.tables[table]
+        raw = self.spark.read.parquet(entry["base"])
+        have = {c.lower() for c in raw.columns}
+        rows = with_period(raw.select(
+            *[(F.col(f.name) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in schema.fields if f.name != PERIOD]
+        ))
+        replaced = entry.get("replaced", [])
+        if replaced:
+            rows = rows.where(~F.col(PERIOD).isin(replaced))
+        if periods is not None:
+            rows = rows.where(F.col(PERIOD).isin(sorted(set(periods))))
+        return rows.select(*[f.name for f in schema.fields])
+
+    def adopt(self, paths: dict[str, str], fixed: dict[str, list[str]] | None = None) -> None:
+        """Make flat Parquet tables the store's base version without copying them.
+
+        Each later write of some months shadows those months of the base;
+        :meth:`write` with ``periods=None`` replaces a table whole.  Months are
+        derived from each row's date (or its key) when read.
+        """
+        fixed = fixed or {}
+        tables = json.loads(json.dumps(self.tables))
+        for name, path in paths.items():
+            schema = merged_schema(None, self.spark.read.parquet(path).schema, fixed.get(name, []))
+            tables[name] = {"schema": schema.json(), "periods": {}, "base": path, "replaced": []}
+        self._commit(tables)
+
     # -- writing ----------------------------------------------------------
     def write(self, updates: dict[str, DataFrame], periods: Iterable[str] | None,
               fixed: dict[str, list[str]] | None = None) -> None:

@@ -143,3 +143,22 @@ def test_stream_equals_batch_across_restart(spark):
     for member in ["days", "foods"]:
         assert _rows(streamed.read(member), "id") == _rows(batch.read(member), "id")
     assert sorted(r.name for r in streamed.read("foods").collect()) == ["B2", "C", "D"]
+
+
+def test_adopted_snapshot_is_shadowed_by_rewritten_months(spark):
+    first = documents(spark, [_day("u1", "2021-07-08", 1, ["A", "B"], 80.0), _day("u2", "2021-08-01", 1, ["C"])])
+    tables = flat.flatten_documents(doc_ops.chosen_documents(first))
+    snap = _root(spark)
+    paths = {}
+    for member, df in tables.items():
+        paths[member] = f"{snap}/{member}.parquet"
+        df.write.parquet(paths[member])
+    store = Store.open(spark, _root(spark))
+    ingest.adopt_tables(store, paths)
+    assert sorted(r.name for r in store.read("foods").collect()) == ["A", "B", "C"]
+    # Reloading the July day with no food leaves July without food rows; August stays adopted.
+    _load(spark, store, [_day("u1", "2021-07-08", 2, [], 78.0)])
+    reopened = Store.open(spark, store.root)
+    assert sorted(r.name for r in reopened.read("foods").collect()) == ["C"]
+    assert reopened.read("foods", ["2021-07"]).count() == 0
+    assert {r.user_id: r.weight for r in reopened.read("daily").collect()} == {"u1": 78.0, "u2": None}
