@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diarylake.functions.dates import parse_day
 from diarylake.operators import documents as docs_ops
 from diarylake.operators import flatten as flat
 from diarylake.operators import summary
@@ -307,11 +308,12 @@ ONE_DAY_MEASUREMENTS = ["Weight"]
 def load_one_day(spark, data_dir):
     """Load one user's newest valid day (keeping Weight only) and return its summary."""
     docs = _docs(spark, data_dir)
-    newest = docs_ops.valid_documents(docs).orderBy(F.col("load_seq").desc()).select("user_id", "date").first()
+    newest = docs_ops.valid_documents(docs).agg(
+        F.max_by(F.struct("user_id", "date"), F.col("load_seq")).alias("d")
+    ).first()["d"]
     user, day = newest["user_id"], newest["date"]
     store = _snapshot_store(spark, data_dir, "one-day")
-    one = docs_ops.select_days(docs, [user], day.isoformat(), day.isoformat())
-    picked = docs.join(one.select("user_id", "load_seq", "received_at").distinct(), ["user_id", "load_seq", "received_at"], "left_semi")
+    picked = docs.where((F.col("user_id") == F.lit(user)) & (parse_day(F.col("date")) == F.lit(day)))
     ingest_plan.load(store, picked, measurements=ONE_DAY_MEASUREMENTS, index=False, summary=False)
     return spark.table("daily").where((F.col("user_id") == user) & (F.col("date") == F.lit(day)))
 

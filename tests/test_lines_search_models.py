@@ -90,3 +90,18 @@ def test_models_cover_every_user_and_beat_the_base_rate(spark, sf001):
         F.avg(F.col("complete").cast("double")).alias("rate"),
     ).first()
     assert stats.accuracy >= max(stats.rate, 1 - stats.rate) - 0.02
+
+
+def test_json_documents_reader_flags_malformed_lines(spark):
+    import tempfile
+
+    from diarylake.sources.landing import read_documents_json
+
+    folder = f"{spark.sparkContext.getCheckpointDir()}/json-{tempfile.mktemp(dir='').strip('/')}"
+    # Landing lines made up for the test: one good document and one truncated line.
+    good = '{"user_id": "u1", "load_seq": 3, "date": "2021-07-08", "goals": {"calories": 2000}}'
+    spark.createDataFrame([(good,), ('{"user_id": "u2", ',)], "value string").coalesce(1).write.text(folder)
+    rows = read_documents_json(spark, folder).collect()
+    good_rows = [r for r in rows if r["_corrupt_record"] is None]
+    assert [(r.user_id, r.load_seq, r.goals) for r in good_rows] == [("u1", 3, {"calories": 2000.0})]
+    assert sum(r["_corrupt_record"] is not None for r in rows) == 1
