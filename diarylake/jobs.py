@@ -529,9 +529,12 @@ def stream_daily_totals(spark, data_dir):
     work = work_folder(spark, "stream-daily")
     out = BatchLog(spark, f"{work}/out")
     streams.stream_daily_totals(_doc_stream(spark, data_dir), out, f"{work}/checkpoint")
-    return out.latest(["user_id", "date"]).select(
-        "user_id", "date", "load_seq", "total_calories", "total_calories_burned"
-    )
+    latest = out.latest(["user_id", "date"])
+    if latest is None:
+        return spark.createDataFrame(
+            [], "user_id string, date date, load_seq bigint, total_calories double, total_calories_burned double"
+        )
+    return latest.select("user_id", "date", "load_seq", "total_calories", "total_calories_burned")
 
 
 def stream_reject_counts(spark, data_dir):
@@ -561,7 +564,10 @@ def stream_user_activity(spark, data_dir):
     work = work_folder(spark, "stream-users")
     out = BatchLog(spark, f"{work}/out")
     streams.stream_user_days(_doc_stream(spark, data_dir), out, f"{work}/checkpoint")
-    return streams.user_activity(out.latest(["user_id", "date"]))
+    per_day = out.latest(["user_id", "date"])
+    if per_day is None:
+        return spark.createDataFrame([], "user_id string, n_loads bigint, n_days bigint, last_received timestamp")
+    return streams.user_activity(per_day)
 
 
 def stream_parse_lines(spark, data_dir):
@@ -571,7 +577,11 @@ def stream_parse_lines(spark, data_dir):
     quarantine = BatchLog(spark, f"{work}/quarantine")
     stream = streams.line_stream(spark, data_dir, glob="doc_lines.parquet")
     streams.stream_parse_lines(stream, out, quarantine, f"{work}/checkpoint")
-    return out.read().select("source_file", "line_no", "malformed", "user_id", "load_seq", "date", "n_foods")
+    rows = out.read()
+    if rows is None:
+        return spark.createDataFrame([], "source_file string, line_no bigint, malformed boolean, user_id string, "
+                                         "load_seq bigint, date string, n_foods int")
+    return rows.select("source_file", "line_no", "malformed", "user_id", "load_seq", "date", "n_foods")
 
 
 def ingest_stream(spark, data_dir):
