@@ -73,7 +73,7 @@ def select_measurements(spark, data_dir):
 
 def latest_load_per_day(spark, data_dir):
     """The winning load of each day and how often the day was loaded."""
-    return _chosen(spark, data_dir).select("user_id", "date", "load_seq", "received_at", "n_loads")
+    return docs_ops.latest_load_keys(docs_ops.valid_documents(_docs(spark, data_dir)))
 
 
 def reload_history(spark, data_dir):

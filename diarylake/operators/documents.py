@@ -166,6 +166,15 @@ def latest_load_per_day(valid: DataFrame) -> DataFrame:
     )
 
 
+def latest_load_keys(valid: DataFrame) -> DataFrame:
+    """Like :func:`latest_load_per_day` but only the winner's ``load_seq`` and
+    ``received_at``: the aggregation carries two fields, not whole documents."""
+    winner = F.max_by(F.struct("load_seq", "received_at"), load_order(valid.columns))
+    return valid.groupBy("user_id", "date").agg(
+        winner.alias("w"), F.count(F.lit(1)).alias("n_loads")
+    ).select("user_id", "date", "w.load_seq", "w.received_at", "n_loads")
+
+
 def chosen_documents(docs: DataFrame) -> DataFrame:
     """Validate, then keep the latest valid load of each day."""
     return latest_load_per_day(valid_documents(docs))
