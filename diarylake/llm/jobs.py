@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diarylake.llm.mixing import mix_sources
+from diarylake.llm.near_duplicates import near_duplicates
+from diarylake.llm.neighbours import nearest_neighbours
 from diarylake.llm.packing import pack_documents
 from diarylake.llm.quality import judge_quality
 from diarylake.llm.token_store import read_token_store, write_token_store
@@ -47,3 +49,13 @@ def filter_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(table(spark, data_dir, "documents"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("good")).drop("good")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their four-word shingles."""
+    return near_duplicates(table(spark, data_dir, "documents"), width=4, percent=80)
