@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diarylake.llm.language_id import fit_languages, identify_languages
+from diarylake.llm.language_model import score_texts
 from diarylake.llm.mixing import mix_sources
 from diarylake.llm.near_duplicates import near_duplicates
 from diarylake.llm.neighbours import nearest_neighbours
 from diarylake.llm.packing import pack_documents
 from diarylake.llm.quality import judge_quality
+from diarylake.llm.sampling import fold
+from diarylake.llm.token_counts import count_tokens
 from diarylake.llm.token_store import read_token_store, write_token_store
+from diarylake.llm.toxicity import fit_toxicity, score_toxicity
 from diarylake.session import work_folder
 
 
@@ -59,3 +64,30 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word shingles."""
     return near_duplicates(table(spark, data_dir, "documents"), width=4, percent=80)
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a public 32,000-piece vocabulary."""
+    return count_tokens(table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models fitted on three quarters of them."""
+    docs = table(spark, data_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
+    found = identify_languages(docs.select("doc_id", "held_out", "text"), fit_languages(docs.where("not held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_fits")
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of them."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
+    scored = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return scored.select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of every document under a hidden Markov model of nine tenths of them."""
+    return score_texts(table(spark, data_dir, "documents"), held_out=fold(F.col("doc_id"), 10) == 0)

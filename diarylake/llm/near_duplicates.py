@@ -7,13 +7,15 @@ them, and each coordinate keeps the smallest rank.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diarylake.llm.components import connected_components
@@ -28,6 +30,9 @@ BANDS, ROWS = 64, 8
 #: settles dense groups, before all that are still apart are compared in pairs.
 STAR_TURNS = 4
 
+#: Bits kept of every coordinate to estimate likeness before sets are compared.
+CODE_BITS = 4
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct 64-bit shingle hashes of each text, and their bounds."""
@@ -79,31 +84,59 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return mix64(keys)
 
 
+def codes(signature: np.ndarray) -> np.ndarray:
+    """Some bits of every coordinate, packed bit by bit into 64-bit words."""
+    planes = [np.packbits((signature >> np.uint32(4 + bit)) & np.uint32(1), axis=1) for bit in range(CODE_BITS)]
+    return np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.int64)
+
+
+def may_link(one: Column, other: Column, percent: int) -> Column:
+    """Whether two documents' codes agree as often as those of linked ones do.
+
+    The share of equal coordinates is the likeness, give or take chance; the
+    limit lies four and a half standard deviations below what links need.
+    """
+    words = BANDS * ROWS // 64
+    differ = F.lit(0)
+    for word in range(words):
+        planes = [F.get(one, F.lit(p * words + word)).bitwiseXOR(F.get(other, F.lit(p * words + word))) for p in range(CODE_BITS)]
+        differ = differ + F.bit_count(reduce(Column.bitwiseOR, planes))
+    unlike = (1 - percent / 100) * (1 - 0.5**CODE_BITS)
+    spread = math.sqrt(unlike * (1 - unlike) / (BANDS * ROWS))
+    return differ <= BANDS * ROWS * (unlike + 4.5 * spread)
+
+
 def _sketch(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its number of shingles, a digest of its set, and its band keys."""
+    """Per document its number of shingles, a digest of its set, its band keys and codes."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=2 << 20):
             shingles, bounds = shingle_sets(batch.column("text"), width)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            keys = np.zeros((len(full), BANDS), np.uint64)
+            signature = np.zeros((0, BANDS * ROWS), np.uint32)
             if len(full):
-                keys = band_keys(signatures(shingles, np.append(bounds[full], bounds[-1]), BANDS * ROWS), BANDS, ROWS)
-            offsets = np.zeros(len(sizes) + 1, np.int32)
-            offsets[full + 1] = BANDS
+                signature = signatures(shingles, np.append(bounds[full], bounds[-1]), BANDS * ROWS)
             digests = [xxhash.xxh3_128_digest(shingles[a:b].tobytes()) if b > a else None for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes),
                     pa.array(digests, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(keys.ravel().view(np.int64))),
+                    _lists(band_keys(signature, BANDS, ROWS).view(np.int64), full, len(sizes)),
+                    _lists(codes(signature), full, len(sizes)),
                 ],
-                names=["doc_id", "n_shingles", "digest", "bands"],
+                names=["doc_id", "n_shingles", "digest", "bands", "codes"],
             )
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, codes array<long>")
+
+
+def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
+    """A list column of ``count`` rows: each row of ``values`` at its place in ``rows``, else empty."""
+    lengths = np.zeros(count + 1, np.int32)
+    lengths[rows + 1] = values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)), pa.array(values.ravel()))
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -183,7 +216,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if turn < STAR_TURNS:
             pairs = labelled.where("component <> lead.component").select("doc", F.col("lead.doc").alias("other"))
         else:
-            pairs = labelled.alias("x").join(labelled.alias("y"), "band").where("x.component < y.component")
+            coded = labelled.join(own.select("doc", "codes"), "doc")
+            pairs = coded.alias("x").join(
+                coded.alias("y"),
+                (F.col("x.band") == F.col("y.band"))
+                & (F.col("x.component") < F.col("y.component"))
+                & may_link(F.col("x.codes"), F.col("y.codes"), percent),
+            )
             pairs = pairs.select(F.col("x.doc").alias("doc"), F.col("y.doc").alias("other"))
         pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
         if tried is not None:
