@@ -28,7 +28,7 @@ BANDS, ROWS = 64, 8
 
 #: Turns in which a band's documents are compared with one of them, which
 #: settles dense groups, before all that are still apart are compared in pairs.
-STAR_TURNS = 4
+STAR_TURNS = 2
 
 #: Bits kept of every coordinate to estimate likeness before sets are compared.
 CODE_BITS = 4
