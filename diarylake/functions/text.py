@@ -39,10 +39,30 @@ def fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def hangul_tables() -> list[tuple[str, str]]:
+    """For the first, second and third letter of all Korean syllables, ``translate`` strings.
+
+    Syllables without a third letter come last, where ``translate`` drops them.
+    """
+    syllables = sorted(map(chr, range(0xAC00, 0xD7A4)), key=lambda s: -len(unicodedata.normalize("NFD", s)))
+    letters = [unicodedata.normalize("NFD", s) for s in syllables]
+    return [("".join(syllables), "".join(s[i] for s in letters if len(s) > i)) for i in range(3)]
+
+
+def _spell_hangul(text: Column) -> Column:
+    """Korean syllables as their letters; other text as it is."""
+    def spell(char: Column) -> Column:
+        parts = [F.translate(char, src, dst) for src, dst in hangul_tables()]
+        return F.when(char.between("\uac00", "\ud7a3"), F.concat(*parts)).otherwise(char)
+
+    return F.when(text.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(text, ""), spell), "")).otherwise(text)
+
+
 def fold(text: Column) -> Column:
-    """Lower-case ``text`` and drop its accents."""
+    """Lower-case ``text``, drop its accents and spell Korean syllables out."""
     src, dst = fold_table()
-    return F.regexp_replace(F.translate(F.lower(text), src, dst), COMBINING_MARKS, "")
+    return _spell_hangul(F.regexp_replace(F.translate(F.lower(text), src, dst), COMBINING_MARKS, ""))
 
 
 def tokens(text: Column) -> Column:
@@ -56,7 +76,7 @@ def fold_term(term: str) -> list[str]:
 
     src, dst = fold_table()
     folded = term.lower().translate(str.maketrans(src, dst))
-    folded = regex.sub(COMBINING_MARKS, "", folded)
+    folded = regex.sub("[\uac00-\ud7a3]", lambda m: unicodedata.normalize("NFD", m[0]), regex.sub(COMBINING_MARKS, "", folded))
     return regex.findall(TOKEN_PATTERN, folded)
 
 

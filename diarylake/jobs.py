@@ -195,7 +195,9 @@ def delete_days(spark, data_dir):
     """The store without the days the batch loads again; returns the measurements."""
     t = _store(spark, data_dir)
     ids = merge.find_existing_days(t.days, _incoming(spark, data_dir)).select("id")
-    return merge.delete_days(t, ids).measurements
+    store = Store.open(spark, work_folder(spark, "delete-days"))
+    ingest_plan.write_tables(store, merge.delete_days(t, ids), index=False, summary=False)
+    return store.read("measurements").select(*t.measurements.columns)
 
 
 def affected_periods(spark, data_dir):
@@ -221,7 +223,7 @@ def write_store_tables(spark, data_dir):
     store = Store.open(spark, work_folder(spark, "write-store"))
     ingest_plan.write_tables(store, _store(spark, data_dir), index=False, summary=False)
     for member in ingest_plan.MEMBERS:
-        store.read(member)
+        store.read(member).write.format("noop").mode("overwrite").save()
     return store.read("foods", keep_period=True)
 
 
@@ -313,9 +315,7 @@ def load_one_day(spark, data_dir):
     ).first()["d"]
     user, day = newest["user_id"], newest["date"]
     store = _snapshot_store(spark, data_dir, "one-day")
-    picked = docs.where((F.col("user_id") == F.lit(user)) & (parse_day(F.col("date")) == F.lit(day)))
-    ingest_plan.load(store, picked, measurements=ONE_DAY_MEASUREMENTS, index=False, summary=False)
-    return spark.table("daily").where((F.col("user_id") == user) & (F.col("date") == F.lit(day)))
+    return ingest_plan.load_day(store, docs, user, day, ONE_DAY_MEASUREMENTS, index=False, summary=False)
 
 
 REGISTER_VIEWS_SQL = " union all ".join(
@@ -368,7 +368,8 @@ def parse_doc_lines(spark, data_dir):
     on as documents; the result reports every line.
     """
     lines = _lines(spark, data_dir)
-    route_lines(lines, work_folder(spark, "quarantine"))
+    documents = route_lines(lines, work_folder(spark, "quarantine"))
+    documents.write.mode("errorifexists").parquet(work_folder(spark, "landing"))
     return parse_report(lines)
 
 

@@ -85,12 +85,13 @@ def select_days(
 def select_measurements(docs: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Keep only the requested measurement names of each document.
 
-    Names match exactly; with ``names=None`` every measurement is kept.
+    Names match exactly; without names every measurement is kept.
     Nothing is carried from another day.
     """
-    if names is None:
+    names = list(names or [])
+    if not names:
         return docs.withColumn("measurements", dedup_map(F.col("measurements")))
-    wanted = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+    wanted = F.array(*[F.lit(n) for n in names])
     return docs.withColumn(
         "measurements", F.map_filter(dedup_map(F.col("measurements")), lambda k, v: F.array_contains(wanted, k))
     )

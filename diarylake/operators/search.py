@@ -75,8 +75,21 @@ def _folded_terms(terms: Iterable[str]) -> list[str]:
     return out
 
 
+def postings_of(index: DataFrame, table_name: str, columns: Iterable[str]) -> DataFrame:
+    """The part of a stored index to search one table's columns with.
+
+    Rows of different tables may share an id, so a whole index must not be
+    searched for the rows of one table.
+    """
+    return index.where((F.col("table_name") == table_name) & F.col("column_name").isin(list(columns)))
+
+
 def search_all_terms(rows: DataFrame, postings: DataFrame, terms: Iterable[str]) -> DataFrame:
-    """Rows of ``rows`` whose postings hold every folded term as a whole token."""
+    """Rows of ``rows`` whose postings hold every folded term as a whole token.
+
+    ``postings`` of this and the other searches are those of ``rows`` alone;
+    :func:`postings_of` takes them from a stored index.
+    """
     wanted = _folded_terms(terms)
     if not wanted:
         return rows.limit(0)

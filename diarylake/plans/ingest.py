@@ -17,11 +17,12 @@ from __future__ import annotations
 import time
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diarylake.functions.dates import period_of
+from diarylake.functions.dates import parse_day, period_of
 from diarylake.operators import documents as doc_ops
 from diarylake.operators import merge
 from diarylake.operators.flatten import day_id, flatten_documents
@@ -120,16 +121,20 @@ def prepare(docs: DataFrame, measurements: Iterable[str] | None = None) -> tuple
 
 def load(store: Store, docs: DataFrame, measurements: Iterable[str] | None = None,
          index: bool = True, summary: bool = True, publish: bool = True,
-         batch_id: int | None = None) -> LoadResult:
+         batch_id: int | None = None, source: str = "loads") -> LoadResult:
     """Load one batch of documents into ``store`` (see the module documentation).
 
-    ``batch_id`` names the batch in the rejects log; a batch loaded again with
-    the same id does not write its rejects twice.
+    ``batch_id`` names the batch in the rejects log of ``source``, such as a
+    stream; a batch loaded again with the same id does not write its rejects
+    twice.  Postings and the daily summary that the store holds are kept in
+    step whatever ``index`` and ``summary`` say; these switch them on, for all
+    stored days.
     """
+    store.recover()
     rejects, chosen = prepare(docs, measurements)
     if batch_id is None:
         batch_id = time.time_ns() // 1000
-    rejects_log = BatchLog(store.spark, f"{store.root}/_rejects")
+    rejects_log = BatchLog(store.spark, f"{store.root}/_rejects/{source}")
     rejects_log.append(rejects, batch_id)
     rejects_path = rejects_log.path
     current_days = store.read("days") if store.has("days") else None
@@ -140,9 +145,38 @@ def load(store: Store, docs: DataFrame, measurements: Iterable[str] | None = Non
         winners = merge.winning_days(current_days, incoming)
     winners = winners.checkpoint()
     periods = sorted(r[0] for r in winners.select(period_of(F.col("date"))).distinct().collect())
-    if not periods:
-        return LoadResult(winners, [], rejects_path)
+    stored = store.has("days")
+    if periods or not stored:
+        _replace(store, chosen, winners, periods, index, summary)
+    missing = {}
+    if index and not store.has("postings"):
+        missing["postings"] = build_text_index(store_tables(store))
+    if summary and not store.has("daily"):
+        missing["daily"] = daily(store_tables(store))
+    if missing:
+        store.write(missing, None, FIXED_COLUMNS)
+    if publish:
+        register_views(store.spark, store_tables(store))
+    return LoadResult(winners, periods, rejects_path)
+
+
+def load_day(store: Store, docs: DataFrame, user_id: str, day: date, measurements: Iterable[str] | None = None,
+             **options) -> DataFrame:
+    """Load one user's diary of one date and return its summary.
+
+    Of the day's measurements only the named ones are kept, or all without
+    names.  A load older than the stored day changes nothing; a day that is
+    neither stored nor in ``docs`` gives no row.  ``options`` are those of
+    :func:`load`.
+    """
+    picked = docs.where((F.col("user_id") == F.lit(user_id)) & (parse_day(F.col("date")) == F.lit(day)))
+    load(store, picked, measurements, **options)
+    tables = store_tables(store)
+    return daily(tables).where((F.col("user_id") == F.lit(user_id)) & (F.col("date") == F.lit(day)))
+
 
+def _replace(store: Store, chosen: DataFrame, winners: DataFrame, periods: list[str], index: bool, summary: bool) -> None:
+    """Write the months of the winning days anew; into an empty store, five tables even without any day."""
     fresh = flatten_documents(chosen.join(winners.select("id"), "id", "left_semi").drop("id"))
     if store.has("days"):
         old = Tables(**{m: store.read(m, periods) for m in MEMBERS})
@@ -150,21 +184,15 @@ def load(store: Store, docs: DataFrame, measurements: Iterable[str] | None = Non
     else:
         merged = fresh
     updates = {m: _ordered(getattr(merged, m), m) for m in MEMBERS}
-    if index:
-        if store.has("postings"):
-            updates["postings"] = replace_day_postings(store.read("postings", periods), winners, fresh)
-        else:
-            updates["postings"] = build_text_index(fresh)
-    if summary:
-        fresh_daily = daily(fresh)
-        if store.has("daily"):
-            old_daily = store.read("daily", periods).join(
-                winners.select("user_id", "date"), ["user_id", "date"], "left_anti"
-            )
-            updates["daily"] = old_daily.unionByName(fresh_daily, allowMissingColumns=True)
-        else:
-            updates["daily"] = fresh_daily
+    if store.has("postings"):
+        updates["postings"] = replace_day_postings(store.read("postings", periods), winners, fresh)
+    elif index and not store.has("days"):
+        updates["postings"] = build_text_index(fresh)
+    if store.has("daily"):
+        old_daily = store.read("daily", periods).join(
+            winners.select("user_id", "date"), ["user_id", "date"], "left_anti"
+        )
+        updates["daily"] = old_daily.unionByName(daily(fresh), allowMissingColumns=True)
+    elif summary and not store.has("days"):
+        updates["daily"] = daily(fresh)
     store.write(updates, periods, FIXED_COLUMNS)
-    if publish:
-        register_views(store.spark, store_tables(store))
-    return LoadResult(winners, periods, rejects_path)

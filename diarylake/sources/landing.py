@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from diarylake.schema import ARRIVED_DOC_SCHEMA, BASE_SCHEMAS, STORE_FILE_NAMES, Tables
 
@@ -26,20 +27,24 @@ def read_documents_table(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), ARRIVED_DOC_SCHEMA)
 
 
-def read_documents_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_documents_json(spark: SparkSession, path: str, multiline: bool = False,
+                        user_id: str | None = None) -> DataFrame:
     """Nested diary documents stored as JSON, one per line (or one per file).
 
+    ``user_id`` names the account of documents that don't name their own.
+
     The fixed schema keeps open-ended parts as maps; malformed documents are
     flagged in ``_corrupt_record`` rather than failing the scan.
     """
-    schema = ARRIVED_DOC_SCHEMA.add("_corrupt_record", "string")
-    return (
+    schema = StructType([*ARRIVED_DOC_SCHEMA.fields, StructField("_corrupt_record", StringType())])
+    docs = (
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("multiLine", multiline)
         .json(path)
     )
+    return docs if user_id is None else docs.withColumn("user_id", F.coalesce("user_id", F.lit(user_id)))
 
 
 def read_flat_tables(spark: SparkSession, folder: str) -> Tables:

@@ -20,8 +20,8 @@ one table's months.  Only the list of months (bounded by the calendar) and the
 table schemas pass through the driver.
 
 An interrupted load leaves a ``_pending`` record; when its data folders are
-complete, the next :meth:`Store.open` commits it, so the load finishes.  One
-writer at a time is assumed.
+complete, the next writer commits it (:meth:`Store.recover`), so the load
+finishes.  Readers never commit.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -81,7 +81,6 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Store":
         store = cls(spark, root)
-        store._finish_pending()
         store._load_manifest()
         return store
 
@@ -97,7 +96,8 @@ class Store:
         doc = json.loads(self.files.read_text(f"{self._manifest_dir()}/{latest}"))
         self.version, self.tables = doc["version"], doc["tables"]
 
-    def _finish_pending(self) -> None:
+    def recover(self) -> None:
+        """Commit a load that was written in full but interrupted before its commit."""
         self._load_manifest()
         for name in self.files.list_names(f"{self.root}/_pending"):
             doc = json.loads(self.files.read_text(f"{self.root}/_pending/{name}"))
@@ -133,7 +133,9 @@ class Store:
     def _commit(self, tables: dict) -> None:
         version = self.version + 1
         body = json.dumps({"version": version, "tables": tables}, sort_keys=True)
-        self.files.write_text(f"{self._manifest_dir()}/{version:012d}.json", body)
+        path = f"{self._manifest_dir()}/{version:012d}.json"
+        if not (self.files.exists(path) and self.files.read_text(path) == body):
+            self.files.write_text(path, body)
         self.version, self.tables = version, tables
 
     # -- reading ----------------------------------------------------------
@@ -189,7 +191,12 @@ class Store:
         if replaced:
             rows = rows.where(~F.col(PERIOD).isin(replaced))
         if periods is not None:
-            rows = rows.where(F.col(PERIOD).isin(sorted(set(periods))))
+            months = sorted(set(periods))
+            rows = rows.where(F.col(PERIOD).isin(months))
+            if months:  # plain bounds on the date let Parquet skip other months
+                after = F.add_months(F.lit(f"{months[-1]}-01").cast("date"), 1)
+                within = (F.col("date") >= F.lit(f"{months[0]}-01").cast("date")) & (F.col("date") < after)
+                rows = rows.where(F.col("date").isNull() | within)
         return rows.select(*[f.name for f in schema.fields])
 
     def adopt(self, paths: dict[str, str], fixed: dict[str, list[str]] | None = None) -> None:
@@ -249,137 +256,4 @@ class Store:
             for done in [pool.submit(write_one, name, df) for name, df in frames.items()]:
                 done.result()
         self._commit(self._applied(doc))
-
-    def _applied(self, doc: dict) -> dict:
-        """The manifest tables after a written run: its months point at its folder."""
-        tables = json.loads(json.dumps(self.tables))
-        for name, schema in doc["schemas"].items():
-            entry = tables.setdefault(name, {"periods": {}})
-            entry["schema"] = schema
-            if doc["periods"] is None:
-                entry["periods"] = {}
-                entry.pop("base", None)
-                entry.pop("replaced", None)
-            else:
-                for p in doc["periods"]:
-                    entry["periods"].pop(p, None)
-                if entry.get("base"):
-                    entry["replaced"] = sorted(set(entry.get("replaced", [])) | set(doc["periods"]))
-            prefix = f"{PERIOD}="
-            for folder in self.files.list_names(f"{self.root}/{name}/run={doc['run']}"):
-                if folder.startswith(prefix):
-                    entry["periods"][folder[len(prefix):]] = doc["run"]
-        return tables
-
-    def _commit(self, tables: dict) -> None:
-        version = self.version + 1
-        body = json.dumps({"version": version, "tables": tables}, sort_keys=True)
-        self.files.write_text(f"{self._manifest_dir()}/{version:012d}.json", body)
-        self.version, self.tables = version, tables
-
-    # -- reading ----------------------------------------------------------
-    def has(self, table: str) -> bool:
-        return table in self.tables
-
-    def schema(self, table: str) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.tables[table]["schema"]))
-
-    def periods(self, table: str) -> list[str]:
-        """Months of ``table`` held in the store's own folders (not in an adopted base)."""
-        return sorted(self.tables.get(table, {}).get("periods", {}))
-
-    def read(self, table: str, periods: Iterable[str] | None = None, keep_period: bool = False) -> DataFrame:
-        """The committed rows of ``table``, optionally only of some months.
-
-        Only the month folders asked for are listed and scanned.
-        """
-        schema = self.schema(table)
-        where = self.tables[table]["periods"]
-        wanted = sorted(where) if periods is None else sorted(set(periods) & set(where))
-        by_run: dict[str, list[str]] = {}
-        for p in wanted:
-            by_run.setdefault(where[p], []).append(p)
-        parts = []
-        for run, ps in sorted(by_run.items()):
-            base = f"{self.root}/{table}/run={run}"
-            parts.append(
-                self.spark.read.schema(schema).option("basePath", base)
-                .parquet(*[f"{base}/{PERIOD}={p}" for p in ps])
-            )
-        base = self.tables[table].get("base")
-        if base:
-            parts.append(self._read_base(table, schema, periods))
-        if parts:
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-        else:
-            out = self.spark.createDataFrame([], schema)
-        return out if keep_period else out.drop(PERIOD)
-
-    def _read_base(self, table: str, schema: T.StructType, periods: Iterable[str] | None) -> DataFrame:
-        """Rows of an adopted snapshot whose month has not been rewritten since."""
-        entry = self.tables[table]
-        raw = self.spark.read.parquet(entry["base"])
-        have = {c.lower() for c in raw.columns}
-        rows = with_period(raw.select(
-            *[(F.col(f.name) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
-              for f in schema.fields if f.name != PERIOD]
-        ))
-        replaced = entry.get("replaced", [])
-        if replaced:
-            rows = rows.where(~F.col(PERIOD).isin(replaced))
-        if periods is not None:
-            rows = rows.where(F.col(PERIOD).isin(sorted(set(periods))))
-        return rows.select(*[f.name for f in schema.fields])
-
-    def adopt(self, paths: dict[str, str], fixed: dict[str, list[str]] | None = None) -> None:
-        """Make flat Parquet tables the store's base version without copying them.
-
-        Each later write of some months shadows those months of the base;
-        :meth:`write` with ``periods=None`` replaces a table whole.  Months are
-        derived from each row's date (or its key) when read.
-        """
-        fixed = fixed or {}
-        tables = json.loads(json.dumps(self.tables))
-        for name, path in paths.items():
-            schema = merged_schema(None, self.spark.read.parquet(path).schema, fixed.get(name, []))
-            tables[name] = {"schema": schema.json(), "periods": {}, "base": path, "replaced": []}
-        self._commit(tables)
-
-    # -- writing ----------------------------------------------------------
-    def write(self, updates: dict[str, DataFrame], periods: Iterable[str] | None,
-              fixed: dict[str, list[str]] | None = None) -> None:
-        """Replace the given months of each table with the rows supplied.
-
-        ``updates`` maps table names to the complete new contents of the
-        months in ``periods`` (with or without a ``period`` column).  With
-        ``periods=None`` the tables are replaced whole.  Months listed but
-        absent from the new rows become empty.  Nothing is visible to readers
-        until every table is written and the new manifest is committed.
-        """
-        run = uuid.uuid4().hex[:16]
-        fixed = fixed or {}
-        frames, schemas = {}, {}
-        for name, df in updates.items():
-            df = with_period(df)
-            old = self.schema(name) if name in self.tables else None
-            schema = merged_schema(old, df.schema, fixed.get(name, []))
-            frames[name] = df.select(
-                *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                  for f in schema.fields]
-            )
-            schemas[name] = schema.json()
-        doc = {"run": run, "base_version": self.version, "schemas": schemas,
-               "periods": None if periods is None else sorted(set(periods))}
-        self.files.write_text(f"{self.root}/_pending/{run}.json", json.dumps(doc))
-        for name, df in frames.items():
-            key = next((c for c in ("id", "row_id", "user_id") if c in df.columns), PERIOD)
-            # Range partitioning on (month, key) keeps each month in few files,
-            # splits a month far larger than the rest over several tasks, and
-            # leaves files sorted by key so Parquet statistics can skip files
-            # on key lookups.
-            laid_out = df.repartitionByRange(F.col(PERIOD), F.col(key)).sortWithinPartitions(PERIOD, key)
-            laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{self.root}/{name}/run={run}")
-        self._commit(self._applied(doc))
         self.files.delete_own(f"{self.root}/_pending/{run}.json")

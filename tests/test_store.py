@@ -99,7 +99,7 @@ def test_postings_and_summary_equal_a_rebuild(spark):
     assert _rows(store.read("daily").select(*DAILY_COLUMNS), "user_id", "date") == _rows(daily(tables), "user_id", "date")
 
 
-def test_interrupted_write_is_finished_on_next_open(spark, monkeypatch):
+def test_interrupted_write_is_finished_by_the_next_writer(spark, monkeypatch):
     store = Store.open(spark, _root(spark))
     _load(spark, store, [_day("u1", "2021-07-08", 1, ["A"])])
 
@@ -110,6 +110,8 @@ def test_interrupted_write_is_finished_on_next_open(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         _load(spark, store, [_day("u1", "2021-07-09", 1, ["B"])])
     reopened = Store.open(spark, store.root)
+    assert [r.name for r in reopened.read("foods").collect()] == ["A"]
+    reopened.recover()
     assert sorted(r.name for r in reopened.read("foods").collect()) == ["A", "B"]
 
 
@@ -118,7 +120,7 @@ def test_rejects_are_written_once_per_batch(spark):
     rows = [_day("u1", "2021-02-30", 1), _day(None, "2021-07-08", 1)]
     _load(spark, store, rows, batch_id=7)
     _load(spark, store, rows, batch_id=7)
-    rejects = spark.read.parquet(f"{store.root}/_rejects/batch=*")
+    rejects = spark.read.parquet(f"{store.root}/_rejects/loads/batch=*")
     assert sorted(r.reason for r in rejects.collect()) == ["bad_date", "missing_user"]
 
 
