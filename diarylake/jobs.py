@@ -49,8 +49,9 @@ def _store(spark: SparkSession, data_dir: str):
     return read_flat_tables(spark, data_dir)
 
 
-def _chosen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs_ops.chosen_documents(_docs(spark, data_dir))
+def _chosen(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The latest valid load of each day, with the given document columns or all."""
+    return docs_ops.chosen_documents(_docs(spark, data_dir), columns or None)
 
 
 # --- documents -------------------------------------------------------------
@@ -100,34 +101,33 @@ def split_food_labels(spark, data_dir):
 
 def flatten_entries(spark, data_dir):
     """Day headers of the chosen documents."""
-    return flat.diary_entries(_chosen(spark, data_dir))
+    return flat.diary_entries(_chosen(spark, data_dir, "complete", "water", "notes", "load_seq"))
 
 
 def flatten_exercises(spark, data_dir):
     """Exercise rows of the chosen documents with normalised metric columns."""
-    return flat.exercise_entry_items(_chosen(spark, data_dir))
+    return flat.exercise_entry_items(_chosen(spark, data_dir, "exercises"))
 
 
 def flatten_goals(spark, data_dir):
     """One goals row per chosen document."""
-    return flat.goals(_chosen(spark, data_dir))
+    return flat.goals(_chosen(spark, data_dir, "goals"))
 
 
 def flatten_measurements(spark, data_dir):
     """Measurement rows of the chosen documents."""
-    return flat.measurement_entry_items(_chosen(spark, data_dir))
+    return flat.measurement_entry_items(_chosen(spark, data_dir, "measurements"))
 
 
 def normalize_exercise_metric_keys(spark, data_dir):
     """Normalised exercise metric names and values per entry."""
-    return flat.exercise_metric_rows(_chosen(spark, data_dir))
+    return flat.exercise_metric_rows(_chosen(spark, data_dir, "exercises"))
 
 
 def widen_food_metrics(spark, data_dir):
     """Food rows with one column per metric name found in the batch."""
-    chosen = _chosen(spark, data_dir).persist()
-    found = flat.discover_metrics(chosen)
-    return flat.food_entry_items(chosen, sorted(set(found["foods"]) | set(flat.FOOD_METRICS)))
+    found = flat.discover_metrics(_chosen(spark, data_dir, "meals", "exercises", "goals"))
+    return flat.food_entry_items(_chosen(spark, data_dir, "meals"), set(found["foods"]) | set(flat.FOOD_METRICS))
 
 
 # --- summaries over the store ---------------------------------------------
@@ -183,7 +183,7 @@ STORED_FOOD_COLUMNS = FOOD_FIXED + FOOD_METRICS
 
 
 def _incoming(spark, data_dir):
-    return merge.incoming_days(_chosen(spark, data_dir))
+    return merge.incoming_days(docs_ops.latest_load_keys(docs_ops.valid_documents(_docs(spark, data_dir))))
 
 
 def find_existing_days(spark, data_dir):
@@ -395,30 +395,26 @@ SEARCH_PREFIX = "mar"
 
 def search_all_terms(spark, data_dir):
     foods = _store(spark, data_dir).foods
-    postings = search.text_postings(foods, "stored_foods", ["brand", "name"])
-    return search.search_all_terms(foods, postings, SEARCH_ALL_TERMS).select("id", "brand", "name")
+    return search.with_all_terms(foods, ["brand", "name"], SEARCH_ALL_TERMS).select("id", "brand", "name")
 
 
 def search_any_term(spark, data_dir):
     ex = _store(spark, data_dir).exercises
-    postings = search.text_postings(ex, "stored_exercises", ["name"])
-    return search.search_any_term(ex, postings, SEARCH_ANY_TERMS).select("id", "type", "name", "n_matched")
+    return search.with_any_term(ex, ["name"], SEARCH_ANY_TERMS).select("id", "type", "name", "n_matched")
 
 
 def search_phrase(spark, data_dir):
     foods = _store(spark, data_dir).foods
-    postings = search.text_postings(foods, "stored_foods", ["name"])
-    return search.search_phrase(foods, postings, SEARCH_PHRASE).select("id", "brand", "name")
+    return search.with_phrase(foods, "name", SEARCH_PHRASE).select("id", "brand", "name")
 
 
 def search_prefix(spark, data_dir):
     days = _store(spark, data_dir).days
-    postings = search.text_postings(days, "stored_days", ["notes"])
-    return search.search_prefix(days, postings, SEARCH_PREFIX).select("id", "user_id", "date", "n_tokens")
+    return search.with_prefix(days, ["notes"], SEARCH_PREFIX).select("id", "user_id", "date", "n_tokens")
 
 
 def token_frequencies(spark, data_dir):
-    return search.token_frequencies(search.build_text_index(_store(spark, data_dir)))
+    return search.token_frequencies(search.table_tokens(_store(spark, data_dir)))
 
 
 def food_name_canonical(spark, data_dir):

@@ -149,36 +149,44 @@ def content_hash(columns: list[str]) -> Column:
     return F.xxhash64(*[expr for name, expr in parts.items() if name in columns])
 
 
-def latest_load_per_day(valid: DataFrame) -> DataFrame:
+def latest_load_per_day(valid: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """The one load of each day that counts, and how often the day was loaded.
 
     Input: valid documents (see :func:`valid_documents`).  Output: one row
-    per ``(user_id, date)`` with every document column of the winning load
-    plus ``n_loads``.  It is one aggregation with ``max_by``, so partial
-    aggregation runs before the shuffle and a day reloaded many times costs
-    one buffered row per task, not a sorted window partition.
+    per ``(user_id, date)`` with the document ``columns`` (by default all) of
+    the winning load plus ``n_loads``.  Only these columns are sorted and
+    shuffled; the choice is the same whichever are asked for.  It is one
+    aggregation with ``max_by``, so partial aggregation runs before the shuffle
+    and a day reloaded many times costs one buffered row per task, not a
+    sorted window partition.
     """
-    doc_cols = [c for c in valid.columns if c not in ("user_id", "date")]
-    winner = F.max_by(F.struct(*doc_cols), load_order(valid.columns))
+    kept = [c for c in (valid.columns if columns is None else columns) if c not in ("user_id", "date")]
+    ordered = valid.select("user_id", "date", F.struct(*kept).alias("doc"), load_order(valid.columns).alias("order"))
     return (
-        valid.groupBy("user_id", "date")
-        .agg(winner.alias("w"), F.count(F.lit(1)).alias("n_loads"))
+        ordered.groupBy("user_id", "date")
+        .agg(F.max_by("doc", "order").alias("w"), F.count(F.lit(1)).alias("n_loads"))
         .select("user_id", "date", "w.*", "n_loads")
     )
 
 
 def latest_load_keys(valid: DataFrame) -> DataFrame:
-    """Like :func:`latest_load_per_day` but only the winner's ``load_seq`` and
-    ``received_at``: the aggregation carries two fields, not whole documents."""
-    winner = F.max_by(F.struct("load_seq", "received_at"), load_order(valid.columns))
-    return valid.groupBy("user_id", "date").agg(
-        winner.alias("w"), F.count(F.lit(1)).alias("n_loads")
-    ).select("user_id", "date", "w.load_seq", "w.received_at", "n_loads")
+    """Like :func:`latest_load_per_day` but only the winner's ``load_seq`` and ``received_at``.
+
+    Documents equal in both need no tie-break here, so their content is not read.
+    """
+    versions = valid.groupBy("user_id", "date", "load_seq").agg(
+        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("n")
+    )
+    return versions.groupBy("user_id", "date").agg(
+        F.max("load_seq").alias("load_seq"),
+        F.max_by("received_at", "load_seq").alias("received_at"),
+        F.sum("n").alias("n_loads"),
+    )
 
 
-def chosen_documents(docs: DataFrame) -> DataFrame:
-    """Validate, then keep the latest valid load of each day."""
-    return latest_load_per_day(valid_documents(docs))
+def chosen_documents(docs: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Validate, then keep the latest valid load of each day, with the given document columns."""
+    return latest_load_per_day(valid_documents(docs), columns)
 
 
 def reload_history(docs: DataFrame) -> DataFrame:

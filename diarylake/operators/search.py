@@ -3,7 +3,8 @@
 Postings are plain rows ``(table_name, column_name, row_id, user_id, date,
 token, token_pos)``; a search filters postings by its (few) folded terms and
 groups the matches by row, so the work is a scan plus a small aggregation,
-and no row is compared with any other.  Tokens are folded runs of letters
+and no row is compared with any other.  Where there are no postings, the
+``with_*`` functions search a table's own text in one pass without a shuffle.  Tokens are folded runs of letters
 and digits (see :mod:`diarylake.functions.text`).
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diarylake.functions.text import fold_term, tokens
@@ -38,6 +39,25 @@ def text_postings(df: DataFrame, table_name: str, columns: Sequence[str], keep:
     ).withColumn("token_pos", F.col("token_pos").cast("int"))
 
 
+def _columns_by_table(columns: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for member, column in columns:
+        out.setdefault(member, []).append(column)
+    return out
+
+
+def table_tokens(tables: Tables, columns=TEXT_COLUMNS) -> DataFrame:
+    """Postings over the five text columns without the days that rows belong to, so without joins."""
+    parts = [
+        text_postings(getattr(tables, member), STORE_FILE_NAMES[member], cols)
+        for member, cols in _columns_by_table(columns).items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def build_text_index(tables: Tables, columns=TEXT_COLUMNS) -> DataFrame:
     """Postings over the five text columns, with each row's day.
 
@@ -45,11 +65,8 @@ def build_text_index(tables: Tables, columns=TEXT_COLUMNS) -> DataFrame:
     the day it points at (NULL for orphans).  ``day_id`` records the day key a
     row belongs to, so postings can be replaced day by day.
     """
-    by_member: dict[str, list[str]] = {}
-    for member, column in columns:
-        by_member.setdefault(member, []).append(column)
     parts = []
-    for member, cols in by_member.items():
+    for member, cols in _columns_by_table(columns).items():
         table = getattr(tables, member)
         if member == "days":
             rows = table.select("id", *cols, "user_id", "date", F.col("id").alias("day_id"))
@@ -150,6 +167,41 @@ def search_prefix(rows: DataFrame, postings: DataFrame, prefix: str) -> DataFram
     return rows.join(hits, "id", "inner")
 
 
+def _row_tokens(columns: Iterable[str]) -> Column:
+    none = F.array().cast("array<string>")
+    return F.flatten(F.array(*[F.coalesce(tokens(F.col(c).cast("string")), none) for c in columns]))
+
+
+def _words(words: Iterable[str]) -> Column:
+    return F.array(*[F.lit(w) for w in words]).cast("array<string>")
+
+
+def with_all_terms(rows: DataFrame, columns: Iterable[str], terms: Iterable[str]) -> DataFrame:
+    """Rows whose ``columns`` together hold every folded term as a whole token; none without terms."""
+    wanted = _folded_terms(terms)
+    return rows.where(F.size(F.array_except(_words(wanted), _row_tokens(columns))) == 0 if wanted else F.lit(False))
+
+
+def with_any_term(rows: DataFrame, columns: Iterable[str], terms: Iterable[str]) -> DataFrame:
+    """Rows whose ``columns`` hold a folded term, with ``n_matched``, the number of distinct terms found."""
+    found = F.array_intersect(_words(_folded_terms(terms)), _row_tokens(columns))
+    return rows.withColumn("n_matched", F.size(found)).where("n_matched > 0")
+
+
+def with_phrase(rows: DataFrame, column: str, phrase: str) -> DataFrame:
+    """Rows whose ``column`` holds the phrase's tokens next to each other, in order; none without tokens."""
+    words = fold_term(phrase)
+    spaced = F.concat(F.lit(" "), F.array_join(_row_tokens([column]), " "), F.lit(" "))
+    return rows.where(spaced.contains(f" {' '.join(words)} ") if words else F.lit(False))
+
+
+def with_prefix(rows: DataFrame, columns: Iterable[str], prefix: str) -> DataFrame:
+    """Rows whose ``columns`` hold tokens starting with the folded prefix, with ``n_tokens``, how many."""
+    folded = "".join(fold_term(prefix))
+    found = F.filter(_row_tokens(columns), lambda token: token.startswith(folded))
+    return rows.withColumn("n_tokens", F.size(found)).where("n_tokens > 0")
+
+
 def token_frequencies(postings: DataFrame) -> DataFrame:
     """Per token: distinct (table, row) holding it and total occurrences."""
     return postings.groupBy("token").agg(

@@ -75,10 +75,7 @@ def exercise_sums(exercises: DataFrame) -> DataFrame:
 
 def first_goals(goals: DataFrame) -> DataFrame:
     """Per ``diary_entry``: the six targets of the goals row with the smallest ``pos``."""
-    row = F.struct(*[F.col(n).alias(f"goal_{n}") for n in NUTRIENTS])
-    return goals.groupBy("diary_entry").agg(F.min_by(row, F.col("pos")).alias("g")).select(
-        "diary_entry", "g.*"
-    )
+    return goals.groupBy("diary_entry").agg(*[F.min_by(n, "pos").alias(f"goal_{n}") for n in NUTRIENTS])
 
 
 def _on_days(part: DataFrame, days: DataFrame, columns: list[str], how: str) -> DataFrame:

@@ -17,14 +17,14 @@ from diarylake.operators.summary import day_keys
 from diarylake.schema import WEIGHT_NAME
 
 
-def day_weights(measurements: DataFrame, days: DataFrame) -> DataFrame:
-    """``user_id, date, weight`` for every stored day that has a weight."""
+def day_weights(measurements: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
+    """``user_id, date, weight`` for every stored day that has a weight; for all with ``how="left"``."""
     per_day = (
         measurements.where((F.col("name") == F.lit(WEIGHT_NAME)) & F.col("value").isNotNull())
         .groupBy("diary_entry")
         .agg(F.avg("value").alias("weight"))
     )
-    return day_keys(days).join(per_day, "diary_entry", "inner").select("user_id", "date", "weight")
+    return day_keys(days).join(per_day, "diary_entry", how).select("user_id", "date", "weight")
 
 
 def weight_trend_7d(measurements: DataFrame, days: DataFrame) -> DataFrame:
@@ -49,12 +49,10 @@ def weight_asof(measurements: DataFrame, days: DataFrame) -> DataFrame:
     Expressed as a left join of the day's own weight followed by a running
     ``last(ignorenulls)`` over the user's days in date order.
     """
-    weights = day_weights(measurements, days).select(
-        "user_id", "date", F.col("date").alias("w_date"), "weight"
-    )
-    all_days = days.select("user_id", "date").join(weights, ["user_id", "date"], "left")
+    all_days = day_weights(measurements, days, "left")
     w = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    seen = F.last(F.when(F.col("w_date").isNotNull(), F.struct("w_date", "weight")), ignorenulls=True)
+    weighed = F.struct(F.col("date").alias("w_date"), "weight")
+    seen = F.last(F.when(F.col("weight").isNotNull(), weighed), ignorenulls=True)
     return all_days.select("user_id", "date", seen.over(w).alias("a")).select(
         "user_id", "date", F.col("a.w_date").alias("asof_date"), F.col("a.weight").alias("asof_weight")
     )

@@ -78,6 +78,18 @@ def test_phrase_all_terms_and_prefix(spark):
     assert sorted((r.id, r.n_tokens) for r in hits) == [("1", 1), ("2", 1), ("6", 1)]
 
 
+def test_tables_are_searched_like_their_postings(spark):
+    foods = _foods(spark)
+    assert sorted(r.id for r in search.with_phrase(foods, "name", "peanut butter").collect()) == ["1", "6"]
+    assert search.with_phrase(foods, "name", "utter").isEmpty() and search.with_phrase(foods, "name", " - ").isEmpty()
+    assert sorted(r.id for r in search.with_all_terms(foods, ["brand", "name"], ["MILK", "oat"]).collect()) == ["3", "4"]
+    assert search.with_all_terms(foods, ["name"], []).isEmpty() and search.with_any_term(foods, ["name"], []).isEmpty()
+    hits = search.with_any_term(foods, ["brand", "name"], ["oat", "milk", "cup"]).collect()
+    assert sorted((r.id, r.n_matched) for r in hits) == [("3", 2), ("4", 2), ("5", 1), ("6", 1)]
+    hits = search.with_prefix(foods, ["brand", "name"], "Oat").collect()
+    assert sorted((r.id, r.n_tokens) for r in hits) == [("3", 2), ("4", 2), ("5", 1)]
+
+
 def test_models_cover_every_user_and_beat_the_base_rate(spark, sf001):
     tables = read_flat_tables(spark, sf001)
     clusters = cluster_eating_patterns(tables)

@@ -28,3 +28,19 @@ def test_daily_scans_food_once_and_prunes_columns(spark, sf0001):
     scans = [line for line in physical.split("\n") if "stored_foods.parquet" in line]
     assert len(scans) == 1
     assert "ReadSchema" in scans[0] and "unit:" not in scans[0] and "brand:" not in scans[0]
+
+
+@pytest.mark.parametrize("name", ["latest_load_per_day", "find_existing_days", "affected_periods"])
+def test_load_keys_do_not_read_meals(spark, sf0001, name):
+    assert "meals" not in _plan(getattr(jobs, name)(spark, sf0001))
+
+
+def test_goals_are_chosen_without_shuffling_meals(spark, sf0001):
+    plan = jobs.flatten_goals(spark, sf0001)._jdf.queryExecution().executedPlan()
+    above_scan = plan.toString().split("SortAggregate")[:-1]
+    assert above_scan and not any("meals" in part for part in above_scan)
+
+
+@pytest.mark.parametrize("name", ["search_all_terms", "search_any_term", "search_phrase", "search_prefix"])
+def test_searches_of_tables_do_not_shuffle(spark, sf0001, name):
+    assert "Exchange" not in _plan(getattr(jobs, name)(spark, sf0001))
