@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -90,24 +91,26 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, tolerance: float
     takes part as a voter whose accuracy is known.  A voter that finds nothing
     abstains; one more voter speaks up where all others do.  A voter's log odds
     are divided by how many voters it agrees with beyond chance among texts of
-    either class, so voters that repeat each other count about once.
+    either class, so voters that repeat each other count about once.  That number
+    is taken from the annotations once: counted anew in every turn it can swing for
+    ever.  Each turn moves the beliefs by a smaller share, so the turns come to an end.
     """
     votes = np.hstack([votes, ~votes.any(axis=1, keepdims=True)]).astype(np.float64)
     belief = annotated.astype(np.float64)
     given = np.log(belief / (1 - belief))
-    while True:
-        shares, overlap = [], np.zeros((votes.shape[1],) * 2)
-        for weight in (belief, 1 - belief):
-            share = (weight @ votes + 0.5) / (weight.sum() + 1)
-            centred = (votes - share) * np.sqrt(weight)[:, None]
-            spread = np.sqrt((centred**2).sum(axis=0)) + 1e-9
-            overlap = np.maximum(overlap, (centred.T @ centred) / np.outer(spread, spread))
-            shares.append(share)
-        np.fill_diagonal(overlap, 1)
-        odds_of = np.log(shares[0] / shares[1]) / np.where(overlap > 0.3, overlap, 0).sum(axis=1)
-        odds = given + votes @ odds_of
-        before, belief = belief, 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        if np.abs(belief - before).mean() < tolerance:
+    overlap = np.zeros((votes.shape[1],) * 2)
+    for weight in (belief, 1 - belief):
+        centred = (votes - (weight @ votes + 0.5) / (weight.sum() + 1)) * np.sqrt(weight)[:, None]
+        spread = np.sqrt((centred**2).sum(axis=0)) + 1e-9
+        overlap = np.maximum(overlap, (centred.T @ centred) / np.outer(spread, spread))
+    np.fill_diagonal(overlap, 1)
+    repeats = np.where(overlap > 0.3, overlap, 0).sum(axis=1)
+    for turn in count(1):
+        toxic, clean = ((weight @ votes + 0.5) / (weight.sum() + 1) for weight in (belief, 1 - belief))
+        odds = given + votes @ (np.log(toxic / clean) / repeats)
+        step = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - belief) / np.sqrt(turn)
+        belief = belief + step
+        if np.abs(step).mean() < tolerance:
             return belief
 
 
@@ -145,14 +148,14 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
     if not n_toxic:
         return ToxicityModel(-10.0, {})
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=4 << 20):
             owners, patterns, names = _matches(batch.column("text"))
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)[owners]
             both = [np.bincount(patterns[toxic == t], minlength=len(names)).astype(np.int64) for t in (True, False)]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *map(pa.array, both)], names=["pattern", "t", "c"])
 
-    found = sample.mapInArrow(count, "pattern string, t long, c long").groupBy("pattern").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+    found = sample.mapInArrow(count_patterns, "pattern string, t long, c long").groupBy("pattern").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
     lift = F.log((F.col("t") + 0.5) / (n_toxic + 1)) - F.log((F.col("c") + 0.5) / (n_clean + 1))
     found = found.where(F.col("t") >= LEAST_TEXTS).withColumn("lift", lift).where(F.col("lift") > float(np.log(LEAST_LIFT)))
     names = [r["pattern"] for r in found.sort(F.desc(F.col("lift") * F.sqrt("t")), "pattern").limit(VOTERS).collect()]
