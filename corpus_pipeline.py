@@ -18,9 +18,13 @@ from diarylake.llm.quality import keep_good
 from diarylake.llm.storage import written
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Stored documents with a number for each row, as ids may be missing or repeat."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Documents with a number for each row, as ids may be missing or repeat.
+
+    They are written with their numbers, which would otherwise change with the
+    splits of the files whenever executors come or go between two jobs.
+    """
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), name)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +45,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    rows = _numbered(docs)
+    rows = _numbered(docs, "numbered-near-duplicates")
     found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
     dropped = found.where("not kept").select(F.col("doc_id").alias("_row"))
     return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
@@ -49,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' shares of words follow their weights."""
-    rows = _numbered(docs)
+    rows = _numbered(docs, "numbered-mixing")
     copies = mix_sources(rows.select(F.col("_row").alias("doc_id"), "text", "source"))
     copies = copies.where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
     repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))

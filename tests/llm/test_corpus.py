@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates, mix_to_weights
 from diarylake.llm.components import connected_components
 from diarylake.llm.jobs import word_tokenizer
 from diarylake.llm.language_id import fit_languages, identify_languages
@@ -106,6 +107,27 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("stage", [drop_near_duplicates, mix_to_weights])
+def test_stages_keep_their_rows_when_files_are_split_anew(spark, stage):
+    folder = work_folder(spark, "test-splits")
+    # Made-up texts; every fourth is the same.
+    text = F.expr("if(id % 4 = 0, 'the same few words once more', concat_ws(' ', transform(sequence(1, 9), k -> hash(id, k))))")
+    docs = spark.range(0, 80, 1, 8).select(F.col("id").alias("doc_id"), text.alias("text"), F.expr("if(id % 3 = 0, 'a', 'b')").alias("source"))
+    docs.write.parquet(folder)
+    splits = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(splits, 1)
+        kept = stage(spark, spark.read.parquet(folder), folder)
+        before = sorted(r.doc_id for r in kept.select("doc_id").collect())
+        spark.conf.set(splits, 100)
+        after = sorted(r.doc_id for r in kept.select("doc_id").collect())
+    finally:
+        spark.conf.unset(splits)
+    assert before == after
+    if stage is drop_near_duplicates:
+        assert len(after) == 61 and sum(i % 4 == 0 for i in after) == 1
+
+
 def test_components_reach_the_smallest_node(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (3, 9), (7, 8), (8, 8)], "a long, b long")
     assert dict(connected_components(edges).collect()) == {3: 3, 4: 3, 5: 3, 9: 3, 7: 7, 8: 7}
