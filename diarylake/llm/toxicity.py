@@ -84,9 +84,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def label_posteriors(votes: np.ndarray, annotated: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, annotated: np.ndarray, stands_for: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
     """Probability that each text is toxic, from ``votes[text, voter]``, by expectation-maximisation.
 
+    Each text counts as the number of texts that it ``stands_for``.
     ``annotated`` is the probability that the text's annotation alone gives; it
     takes part as a voter whose accuracy is known.  A voter that finds nothing
     abstains; one more voter speaks up where all others do.  A voter's log odds
@@ -99,31 +100,36 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, tolerance: float
     belief = annotated.astype(np.float64)
     given = np.log(belief / (1 - belief))
     overlap = np.zeros((votes.shape[1],) * 2)
-    for weight in (belief, 1 - belief):
+    for weight in (stands_for * belief, stands_for * (1 - belief)):
         centred = (votes - (weight @ votes + 0.5) / (weight.sum() + 1)) * np.sqrt(weight)[:, None]
         spread = np.sqrt((centred**2).sum(axis=0)) + 1e-9
         overlap = np.maximum(overlap, (centred.T @ centred) / np.outer(spread, spread))
     np.fill_diagonal(overlap, 1)
     repeats = np.where(overlap > 0.3, overlap, 0).sum(axis=1)
     for turn in count(1):
-        toxic, clean = ((weight @ votes + 0.5) / (weight.sum() + 1) for weight in (belief, 1 - belief))
+        toxic, clean = ((weight @ votes + 0.5) / (weight.sum() + 1) for weight in (stands_for * belief, stands_for * (1 - belief)))
         odds = given + votes @ (np.log(toxic / clean) / repeats)
         step = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - belief) / np.sqrt(turn)
         belief = belief + step
-        if np.abs(step).mean() < tolerance:
+        if np.average(np.abs(step), weights=stands_for) < tolerance:
             return belief
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.1, steps: int = 50) -> tuple[float, np.ndarray]:
-    """Logistic regression on soft labels by Newton steps; returns the intercept and the weights."""
+def fit_linear(
+    votes: np.ndarray, target: np.ndarray, stands_for: np.ndarray, penalty: float = 0.1, steps: int = 50
+) -> tuple[float, np.ndarray]:
+    """Logistic regression on soft labels by Newton steps; returns the intercept and the weights.
+
+    Each row counts as the number of texts that it ``stands_for``.
+    """
     rows = np.hstack([np.ones((len(votes), 1)), votes])
     weights = np.zeros(rows.shape[1])
     ridge = np.full(len(weights), penalty)
     ridge[0] = 1e-3
     for _ in range(steps):
         guess = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (guess - target) + ridge * weights
-        curve = (rows * (guess * (1 - guess) + 1e-6)[:, None]).T @ rows + np.diag(ridge)
+        slope = rows.T @ (stands_for * (guess - target)) + ridge * weights
+        curve = (rows * (stands_for * (guess * (1 - guess) + 1e-6))[:, None]).T @ rows + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -135,7 +141,9 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
     """Fit on ``labelled(doc_id, text, toxic)``; rows with a NULL label are left out.
 
     At most about ``sampled_texts`` texts of each class are used, chosen by a
-    hash of the id.  Without any toxic text the model calls nothing toxic.
+    hash of the id.  Each stands for its share of the class's texts, so scores
+    follow the true share of toxic texts in a table of any size.  Without any
+    toxic text the model calls nothing toxic.
     """
     rows = labelled.select(
         F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"),
@@ -145,6 +153,7 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
     sample = written(bounded_sample(rows, "toxic", "doc_id", sampled_texts), "toxicity-sample")
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
+    everywhere = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not n_toxic:
         return ToxicityModel(-10.0, {})
 
@@ -160,7 +169,7 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
     found = found.where(F.col("t") >= LEAST_TEXTS).withColumn("lift", lift).where(F.col("lift") > float(np.log(LEAST_LIFT)))
     names = [r["pattern"] for r in found.sort(F.desc(F.col("lift") * F.sqrt("t")), "pattern").limit(VOTERS).collect()]
     if not names:
-        return ToxicityModel(float(np.log((n_toxic + 1) / (n_clean + 1))), {})
+        return ToxicityModel(float(np.log((everywhere[True] + 1) / (everywhere.get(False, 0) + 1))), {})
     wanted = {p: i for i, p in enumerate(names)}
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +184,9 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
     lists = voted["votes"].combine_chunks()
     votes[np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()] = 1
     label = voted["toxic"].to_numpy().astype(bool)
-    belief = label_posteriors(votes, np.where(label, 0.9, 0.02))
-    start, weights = fit_linear(votes, belief)
+    stands_for = np.where(label, everywhere[True] / n_toxic, everywhere.get(False, 0) / max(1, n_clean))
+    belief = label_posteriors(votes, np.where(label, 0.9, 0.02), stands_for)
+    start, weights = fit_linear(votes, belief, stands_for)
     return ToxicityModel(start, {p: float(w) for p, w in zip(names, weights)})
 
 

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -191,6 +192,15 @@ def test_toxicity_learns_words_and_beginnings(spark, docs, empty):
     assert score_toxicity(empty, fit_toxicity(empty.withColumn("toxic", F.lit(1)))).count() == 0
 
 
+def test_toxicity_follows_the_true_share_in_a_sample(spark):
+    # Made-up texts: one in twenty is toxic, and half of those hold the made-up insult, as do a few clean ones.
+    insult = lambda i: "grobian" if i % 40 == 0 or i % 1_000 == 1 else ""
+    rows = [(i, f"plain text number{i} {insult(i)}", int(i % 20 == 0)) for i in range(8_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole, sampled = (fit_toxicity(labelled, most).score(pa.array(["plain text"]))[0] for most in (8_000, 400))
+    assert whole < 0.1 and abs(sampled - whole) < 0.02
+
+
 def test_token_counts_of_odd_texts(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = {r.doc_id: r.n_tokens for r in count_tokens(docs, path).collect()}
