@@ -210,19 +210,16 @@ def _lead(entropies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_languages(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> LanguageModel:
-    """Fit a model on ``labelled(doc_id, text, lang)``; rows without text or language are left out.
+    """Fit a model on ``labelled(text, lang)``; rows without text or language are left out.
 
-    At most about ``sampled_texts`` texts of each language are used, chosen by
-    a hash of the id.
+    At most about ``sampled_texts`` texts of each language are used, drawn at
+    random.
     """
     rows = labelled.select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         F.col("lang").cast("string").alias("lang"),
     ).where("text is not null and lang is not null")
-    sample = bounded_sample(rows, "lang", "doc_id", sampled_texts).withColumn(
-        "held", F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(10)) == 0
-    )
+    sample = bounded_sample(rows, "lang", sampled_texts)
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from diarylake.llm.storage import written
 
-def bounded_sample(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
-    """About ``most`` rows of each ``group`` at most, chosen by a hash of ``key``; all where there are fewer."""
+
+def bounded_sample(rows: DataFrame, group: str, most: int, seed: int = 0) -> DataFrame:
+    """About ``most`` rows of each ``group`` at most, drawn row by row; all where there are fewer.
+
+    A tenth of them, drawn likewise, is marked in the new column ``held``.  Ids
+    and texts play no part, so rows that lack or share them are drawn like any
+    others.  The sample is written down, as another run may draw other rows.
+    """
+    drawn = rows.withColumn("_draw", F.rand(seed)).withColumn("held", F.rand(seed + 1) < 0.1)
     counts = rows.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
-    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(counts, F.col(group) == F.col("_group")).where(draw * F.col("_rows") < most).drop("_group", "_rows")
+    chosen = drawn.join(counts, F.col(group) == F.col("_group")).where(F.col("_draw") * F.col("_rows") < most)
+    return written(chosen.drop("_draw", "_group", "_rows"), "sample")
 
 
 def fold(key: Column, folds: int) -> Column:

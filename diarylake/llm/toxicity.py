@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diarylake.llm.sampling import bounded_sample
-from diarylake.llm.storage import written
 from diarylake.llm.words import slices, split_words
 
 #: Labelled texts of each class that the voters are found and weighed on at most.
@@ -138,19 +137,18 @@ def fit_linear(
 
 
 def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> ToxicityModel:
-    """Fit on ``labelled(doc_id, text, toxic)``; rows with a NULL label are left out.
+    """Fit on ``labelled(text, toxic)``; rows with a NULL label are left out.
 
-    At most about ``sampled_texts`` texts of each class are used, chosen by a
-    hash of the id.  Each stands for its share of the class's texts, so scores
-    follow the true share of toxic texts in a table of any size.  Without any
-    toxic text the model calls nothing toxic.
+    At most about ``sampled_texts`` texts of each class are used, drawn at
+    random.  Each stands for its share of the class's texts, so scores follow the
+    true share of toxic texts in a table of any size.  Without any toxic text the
+    model calls nothing toxic.
     """
     rows = labelled.select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         (F.col("toxic").cast("int") == 1).alias("toxic"),
     ).where("toxic is not null")
-    sample = written(bounded_sample(rows, "toxic", "doc_id", sampled_texts), "toxicity-sample")
+    sample = bounded_sample(rows, "toxic", sampled_texts)
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
     everywhere = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -177,9 +175,9 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
             owners, patterns, _ = _matches(batch.column("text"), wanted)
             offsets = np.concatenate(([0], np.cumsum(np.bincount(owners, minlength=batch.num_rows)))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(patterns.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), lists], names=["doc_id", "toxic", "votes"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], names=["toxic", "votes"])
 
-    voted = sample.mapInArrow(vote, "doc_id string, toxic boolean, votes array<int>").select("toxic", "votes").toArrow()
+    voted = sample.mapInArrow(vote, "toxic boolean, votes array<int>").toArrow()
     votes = np.zeros((voted.num_rows, len(names)), np.float32)
     lists = voted["votes"].combine_chunks()
     votes[np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()] = 1

@@ -21,6 +21,7 @@ from diarylake.llm.near_duplicates import near_duplicates
 from diarylake.llm.neighbours import nearest_neighbours
 from diarylake.llm.packing import pack_documents
 from diarylake.llm.quality import judge_quality
+from diarylake.llm.sampling import bounded_sample
 from diarylake.llm.token_counts import count_tokens
 from diarylake.llm.token_store import read_token_store, write_token_store
 from diarylake.llm.toxicity import fit_toxicity, score_toxicity
@@ -181,6 +182,21 @@ def test_languages(spark, docs, empty):
     assert identify_languages(docs, model).count() == docs.count() and identify_languages(empty, fit_languages(empty)).count() == 0
 
 
+def test_languages_are_learned_from_rows_without_ids(spark):
+    # Made-up training lines in two languages, more than the sample takes.
+    lines = {"en": "the weather is nice and the birds are singing", "de": "das wetter ist schön und die vögel singen heute"}
+    rows = [(None, line, lang) for lang, line in lines.items() for _ in range(2_000)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sampled_texts=200)
+    assert model.languages == ["de", "en"] and model.limit < 100
+
+
+def test_samples_are_bounded_whatever_rows_share(spark):
+    # Made-up rows that are all alike.
+    rows = spark.range(0, 20_000, 1, 4).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a").alias("text"), F.lit("en").alias("lang"))
+    sample = bounded_sample(rows, "lang", 1_000)
+    assert 850 < sample.count() < 1_150 and 50 < sample.where("held").count() < 150
+
+
 def test_toxicity_learns_words_and_beginnings(spark, docs, empty):
     # Made-up insults stand for toxic text, one in each.
     insults = {0: "idiot", 4: "grobian"}
