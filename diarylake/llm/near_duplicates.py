@@ -117,12 +117,11 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
             signature = np.zeros((0, BANDS * ROWS), np.uint32)
             if len(full):
                 signature = signatures(shingles, np.append(bounds[full], bounds[-1]), BANDS * ROWS)
-            digests = [xxhash.xxh3_128_digest(shingles[a:b].tobytes()) if b > a else None for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes),
-                    pa.array(digests, pa.binary()),
+                    _digests(shingles, bounds),
                     _lists(band_keys(signature, BANDS, ROWS).view(np.int64), full, len(sizes)),
                     _lists(codes(signature), full, len(sizes)),
                 ],
@@ -132,6 +131,11 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, codes array<long>")
 
 
+def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A digest of each set; NULL for an empty one."""
+    return pa.array([xxhash.xxh3_128_digest(shingles[a:b].tobytes()) if b > a else None for a, b in zip(bounds, bounds[1:])], pa.binary())
+
+
 def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
     """A list column of ``count`` rows: each row of ``values`` at its place in ``rows``, else empty."""
     lengths = np.zeros(count + 1, np.int32)
@@ -140,13 +144,14 @@ def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
+    """Each text's set of shingles and its digest."""
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=2 << 20):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), binaries(*shingle_sets(batch.column("text"), width))], names=["doc", "shingles"]
-            )
+            shingles, bounds = shingle_sets(batch.column("text"), width)
+            yield pa.RecordBatch.from_arrays([_digests(shingles, bounds), binaries(shingles, bounds)], names=["digest", "shingles"])
 
-    return docs.mapInArrow(sets, "doc long, shingles binary")
+    return docs.mapInArrow(sets, "digest binary, shingles binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,8 +166,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
-    both = both.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
+    both = pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = both.join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b")
     # Sets whose sizes alone rule the link out are not compared.
     size_a, size_b = F.length("of_a"), F.length("of_b")
     both = both.where(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
@@ -178,7 +183,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     n_shingles, component_id`` (the smallest id that links lead to, its own
     included) and ``kept``, which is true for one document of each group.
 
-    Documents with equal sets are joined first, and one of them stands for all.
+    Documents with equal sets are joined first, and the set, under a number of
+    its own, is compared for all of them.
     Those that fall together in a band are compared with one of them at a time,
     so no group is ever expanded into all its pairs; only documents that are
     still apart after some turns are compared with each other.
@@ -192,39 +198,40 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = written(_sketch(docs, width), "sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
     alike = known.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies"))
-    alike = written(alike, "equal-sets")
+    alike = written(alike.withColumn("set", F.monotonically_increasing_id()), "equal-sets")
     copies = known.select("digest", "doc_id").join(alike.where("copies > 1"), "digest")
-    edges = [copies.where("doc_id <> doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))]
+    equal = copies.where("doc_id <> doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
 
-    own = known.join(alike.select("digest", "doc"), "digest").where("doc_id = doc").dropDuplicates(["digest"])
-    members = own.select("doc", F.explode("bands").alias("band"))
+    own = known.join(alike.select("digest", "doc", "set"), "digest").where("doc_id = doc").dropDuplicates(["digest"])
+    members = own.select("set", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = written(members.join(shared, "band"), "bands")
-    close = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = written(_sets(docs.join(close, "doc_id", "left_semi"), width).dropDuplicates(["doc"]), "sets")
+    close = alike.join(members.select("set").distinct(), "set", "left_semi")
+    sets = _sets(docs.join(close.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), width).dropDuplicates(["digest"])
+    sets = written(sets.join(close.select("digest", "set"), "digest").select("set", "shingles"), "sets")
 
-    labelled = members.withColumn("component", F.col("doc"))
+    labelled = members.withColumn("component", F.col("set"))
     tried = None
     links = None
     for turn in count():
-        lead = F.min_by(F.struct("doc", "component"), F.xxhash64("doc", F.lit(turn)))
+        lead = F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(turn)))
         apart = labelled.groupBy("band").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), lead.alias("lead")
         )
         apart = apart.where("low < high").select("band", "lead")
         labelled = written(labelled.join(apart, "band"), "apart")
         if turn < STAR_TURNS:
-            pairs = labelled.where("component <> lead.component").select("doc", F.col("lead.doc").alias("other"))
+            pairs = labelled.where("component <> lead.component").select("set", F.col("lead.set").alias("other"))
         else:
-            coded = labelled.join(own.select("doc", "codes"), "doc")
+            coded = labelled.join(own.select("set", "codes"), "set")
             pairs = coded.alias("x").join(
                 coded.alias("y"),
                 (F.col("x.band") == F.col("y.band"))
                 & (F.col("x.component") < F.col("y.component"))
                 & may_link(F.col("x.codes"), F.col("y.codes"), percent),
             )
-            pairs = pairs.select(F.col("x.doc").alias("doc"), F.col("y.doc").alias("other"))
-        pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+            pairs = pairs.select(F.col("x.set").alias("set"), F.col("y.set").alias("other"))
+        pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = written(pairs, "pairs")
@@ -235,12 +242,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         tried = pairs if tried is None else tried.unionByName(pairs)
         if not found.isEmpty():
             groups = connected_components(links)
-            labelled = labelled.select("band", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-            labelled = labelled.withColumn("component", F.coalesce("component", "doc"))
+            labelled = labelled.select("band", "set").join(groups.withColumnRenamed("node", "set"), "set", "left")
+            labelled = labelled.withColumn("component", F.coalesce("component", "set"))
         else:
-            labelled = labelled.select("band", "doc", "component")
+            labelled = labelled.select("band", "set", "component")
 
-    groups = connected_components(edges[0].unionByName(links))
+    for end in ("a", "b"):  # from sets to the documents that have them
+        links = links.join(alike.select(F.col("set").alias(end), F.col("doc").alias(f"doc_{end}")), end)
+    links = links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    groups = connected_components(equal.unionByName(links))
     out = sketches.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     out = out.withColumn("component_id", F.coalesce("component", "doc_id")).drop("component")
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -109,6 +109,15 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_rows_that_share_an_id_each_add_their_links(spark):
+    # Made-up texts: each id below 20 has two, and another document is close to each.
+    text = lambda n, last: " ".join([f"w{n}x{k}" for k in range(40)] + [last])
+    rows = [(i, text(2 * i + side, "one")) for i in range(20) for side in (0, 1)]
+    rows += [(100 + n, text(n, "two")) for n in range(40)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 80 and all(r.component_id == (r.doc_id if r.doc_id < 20 else (r.doc_id - 100) // 2) for r in found)
+
+
 @pytest.mark.parametrize("stage", [drop_near_duplicates, mix_to_weights])
 def test_stages_keep_their_rows_when_files_are_split_anew(spark, stage):
     folder = work_folder(spark, "test-splits")
