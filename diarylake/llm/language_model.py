@@ -35,7 +35,7 @@ DISCOUNT = 0.75
 #: What the plain unigram baseline adds to every count.
 ADDED = 0.1
 
-#: Words that training reads as one stretch.
+#: Words that training reads as one stretch at most; each text begins a new one.
 STRETCH = 128
 
 CLASSES = OWN_CLASSES + ENDING_CLASSES + 1
@@ -88,32 +88,51 @@ class HiddenStates:
         out[order] = total
         return out
 
-    def expected_counts(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of first states, transitions and emissions over equally long sequences."""
-        rows, steps = stretches.shape
-        emitted = np.ascontiguousarray(self.emitted.T)[stretches.T]
-        forward = np.empty((steps, rows, STATES))
-        scales = np.empty((steps, rows, 1))
-        state = self.first[None, :]
-        for t in range(steps):
-            state = (state @ self.following if t else state) * emitted[t]
-            scales[t] = state.sum(axis=1, keepdims=True)
-            state = state / scales[t]
-            forward[t] = state
+    def expected_counts(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Baum-Welch counts of first states, transitions and emissions over texts, none of them empty.
+
+        Long texts are read in stretches.  A stretch within a text begins in
+        any state as often as the chain visits it, and adds no first state.
+        """
+        starts, lengths, opens = _stretches(bounds)
+        running = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # still going at each step
+        flat = np.concatenate([classes[starts[:alive] + t] for t, alive in enumerate(running)])
+        ends = np.cumsum(running)
+        steps = [slice(end - alive, end) for end, alive in zip(ends.tolist(), running.tolist())]
+        emitted = np.ascontiguousarray(self.emitted.T)[flat]
+        forward = np.empty((len(flat), STATES))
+        scales = np.empty((len(flat), 1))
+        visited = np.linalg.matrix_power(self.following, 1 << 10).mean(axis=0)
+        state = np.where(opens[:, None], self.first, visited)
+        for t, at in enumerate(steps):
+            state = (state[: running[t]] @ self.following if t else state) * emitted[at]
+            scales[at] = state.sum(axis=1, keepdims=True)
+            state = state / scales[at]
+            forward[at] = state
         following = np.zeros((STATES, STATES))
         counts = np.zeros((STATES, self.emitted.shape[1]))
-        backward = np.ones((rows, STATES))
-        for t in range(steps - 1, -1, -1):
-            belief = forward[t] * backward
-            forward[t] = belief
+        backward = np.ones((len(starts), STATES))
+        for t in range(len(steps) - 1, -1, -1):
+            at, alive = steps[t], running[t]
+            forward[at] *= backward[:alive]
             if t:
-                ahead = emitted[t] * backward / scales[t]
-                previous = forward[t - 1]
+                ahead = emitted[at] * backward[:alive] / scales[at]
+                previous = forward[steps[t - 1]][:alive]
                 following += (previous.T @ ahead) * self.following
-                backward = ahead @ self.following.T
+                backward[:alive] = ahead @ self.following.T
         for k in range(STATES):
-            counts[k] = np.bincount(stretches.T.ravel(), forward[:, :, k].ravel(), self.emitted.shape[1])
-        return forward[0].sum(axis=0), following, counts
+            counts[k] = np.bincount(flat, forward[:, k], self.emitted.shape[1])
+        return forward[steps[0]][opens].sum(axis=0), following, counts
+
+
+def _stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and lengths of the texts' stretches, longest first, and whether each begins its text."""
+    pieces = -(-np.diff(bounds) // STRETCH)
+    place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(bounds[:-1], pieces) + place * STRETCH
+    lengths = np.minimum(STRETCH, np.repeat(bounds[1:], pieces) - starts)
+    order = np.argsort(-lengths, kind="stable")
+    return starts[order], lengths[order], place[order] == 0
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
@@ -175,11 +194,9 @@ def _train(encoded: DataFrame, states: HiddenStates, turns: int) -> HiddenStates
             totals = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))]
             for batch in slices(batches, "classes", size=1 << 20):
                 texts = [np.frombuffer(b.as_buffer(), "<u2") for b in batch.column("classes")]
-                flat = np.concatenate(texts)
-                whole = len(flat) - len(flat) % STRETCH
-                for part in (flat[:whole].reshape(-1, STRETCH), flat[whole:].reshape(1, -1)):
-                    if part.size:
-                        totals = [a + b for a, b in zip(totals, states.expected_counts(part))]
+                if texts:
+                    bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
+                    totals = [a + b for a, b in zip(totals, states.expected_counts(np.concatenate(texts), bounds))]
             flat = np.concatenate([t.ravel() for t in totals])
             cells = np.flatnonzero(flat)
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(flat[cells])], names=["cell", "n"])

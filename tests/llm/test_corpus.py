@@ -181,6 +181,14 @@ def test_likelihood_baseline_and_unseen_words(docs, empty):
     assert score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_first_words_are_learned_where_texts_begin(spark):
+    # Made-up texts of one opening word and many others.
+    rows = [(i, "opening" + " filler" * 35) for i in range(300)] + [(1_000, "opening filler filler"), (1_001, "filler filler filler")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 1_000, turns=15).collect()}
+    assert score[1_000] > score[1_001] + 1
+
+
 def test_languages(spark, docs, empty):
     # Made-up training lines in two languages.
     lines = {"en": "the weather is nice and the birds are singing", "de": "das wetter ist schön und die vögel singen heute"}
