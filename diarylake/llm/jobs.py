@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diarylake.llm.fill_in_middle import fill_in_middle, restore_texts
 from diarylake.llm.language_id import fit_languages, identify_languages
 from diarylake.llm.language_model import score_texts
 from diarylake.llm.mixing import mix_sources
@@ -14,10 +15,12 @@ from diarylake.llm.near_duplicates import near_duplicates
 from diarylake.llm.neighbours import nearest_neighbours
 from diarylake.llm.packing import pack_documents
 from diarylake.llm.quality import judge_quality
+from diarylake.llm.resampling import resample
 from diarylake.llm.sampling import fold
 from diarylake.llm.token_counts import count_tokens
 from diarylake.llm.token_store import read_token_store, write_token_store
 from diarylake.llm.toxicity import fit_toxicity, score_toxicity
+from diarylake.llm.warc import read_pages, write_warc
 from diarylake.session import work_folder
 
 
@@ -91,3 +94,25 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likelihood of every document under a hidden Markov model of nine tenths of them."""
     return score_texts(table(spark, data_dir, "documents"), held_out=fold(F.col("doc_id"), 10) == 0)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to archive files and report what these hold."""
+    folder = work_folder(spark, "archive")
+    write_warc(table(spark, data_dir, "pages"), folder)
+    return read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that read like the benchmark."""
+    return resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=25)
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in a missing middle, and check-sum the texts restored from that."""
+    rearranged = restore_texts(fill_in_middle(table(spark, data_dir, "documents")))
+    digest = lambda column: F.sha2(F.col(column).cast("binary"), 256)
+    return rearranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256"),
+    )
