@@ -44,6 +44,6 @@ class Files:
             stream.close()
 
     def delete_own(self, path: str) -> None:
-        """Delete a file this process created in the current run."""
+        """Delete a file or folder that this process created in the current run."""
         p, fs = self._path(path)
-        fs.delete(p, False)
+        fs.delete(p, True)
