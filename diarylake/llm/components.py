@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diarylake.llm.storage import written
+from diarylake.llm.storage import discard, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         down = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(down, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = small.unionByName(down.select("a", F.col("least").alias("b"))).distinct()
-        edges = written(small, "edges")
+        former, edges = edges, written(small, "edges")
+        discard(former)
         before, after = edges.agg(*digest).first(), before
         if before == after:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diarylake.llm.components import connected_components
-from diarylake.llm.storage import written
+from diarylake.llm.storage import discard, written
 from diarylake.llm.words import binaries, mix64, slices, split_words
 
 #: Two documents that share 80% of their shingles miss each other in every
@@ -107,7 +107,10 @@ def may_link(one: Column, other: Column, percent: int) -> Column:
 
 
 def _sketch(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its number of shingles, a digest of its set, its band keys and codes."""
+    """Per document its number of shingles, a digest of its set, its band keys and codes.
+
+    ``set`` numbers the rows; once written, the numbers stay.
+    """
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=2 << 20):
@@ -128,7 +131,17 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
                 names=["doc_id", "n_shingles", "digest", "bands", "codes"],
             )
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, codes array<long>")
+    sketches = docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, codes array<long>")
+    return sketches.withColumn("set", F.monotonically_increasing_id())
+
+
+def _short_key(band: Column) -> Column:
+    """Half of a band's key, enough to tell a document's bands apart."""
+    return F.shiftright(band, 32).cast("int")
+
+
+def _short(bands: str) -> Column:
+    return F.transform(bands, _short_key)
 
 
 def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -197,17 +210,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = written(_sketch(docs, width), "sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    alike = known.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies"))
-    alike = written(alike.withColumn("set", F.monotonically_increasing_id()), "equal-sets")
-    copies = known.select("digest", "doc_id").join(alike.where("copies > 1"), "digest")
-    equal = copies.where("doc_id <> doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
-
-    own = known.join(alike.select("digest", "doc", "set"), "digest").where("doc_id = doc").dropDuplicates(["digest"])
-    members = own.select("set", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = written(members.join(shared, "band"), "bands")
-    close = alike.join(members.select("set").distinct(), "set", "left_semi")
-    sets = _sets(docs.join(close.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), width).dropDuplicates(["digest"])
+    # Of rows with equal sets, one stands for all.  Tables that are small as a rule are
+    # written before they are joined, so that Spark knows their size when it plans the join.
+    first = F.min(F.struct("doc_id", "set")).alias("first")
+    repeated = known.groupBy("digest").agg(first, F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    repeated = written(repeated.select("digest", "first"), "repeated-sets")
+    copies = known.select("digest", "doc_id", "set").join(repeated, "digest").where("set <> first.set")
+    copies = written(copies.select("set", F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")), "copies")
+    own = known.join(copies.select("set"), "set", "left_anti")
+
+    banded = own.select("set", F.explode("bands").alias("band"))
+    shared = written(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band"), "shared-bands")
+    members = written(banded.join(shared, "band"), "bands")
+    close = written(members.select("set").distinct(), "sets-in-bands")
+    close = written(own.join(close, "set").select("set", "doc_id", "digest", "codes", _short("bands").alias("bands")), "close-sets")
+    sets = _sets(docs.join(close.select("doc_id").distinct(), "doc_id", "left_semi"), width).dropDuplicates(["digest"])
     sets = written(sets.join(close.select("digest", "set"), "digest").select("set", "shingles"), "sets")
 
     labelled = members.withColumn("component", F.col("set"))
@@ -219,16 +236,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             F.min("component").alias("low"), F.max("component").alias("high"), lead.alias("lead")
         )
         apart = apart.where("low < high").select("band", "lead")
-        labelled = written(labelled.join(apart, "band"), "apart")
+        former, labelled = members, written(labelled.join(apart, "band"), "apart")
+        discard(former)
+        members = labelled
         if turn < STAR_TURNS:
             pairs = labelled.where("component <> lead.component").select("set", F.col("lead.set").alias("other"))
         else:
-            coded = labelled.join(own.select("set", "codes"), "set")
+            coded = labelled.join(close.select("set", "codes", "bands"), "set")
+            # Two sets meet once, in the least of the bands that they share.
+            least = F.array_min(F.array_intersect("x.bands", "y.bands"))
             pairs = coded.alias("x").join(
                 coded.alias("y"),
                 (F.col("x.band") == F.col("y.band"))
                 & (F.col("x.component") < F.col("y.component"))
-                & may_link(F.col("x.codes"), F.col("y.codes"), percent),
+                & may_link(F.col("x.codes"), F.col("y.codes"), percent)
+                & (least == _short_key(F.col("x.band"))),
             )
             pairs = pairs.select(F.col("x.set").alias("set"), F.col("y.set").alias("other"))
         pairs = pairs.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
@@ -248,9 +270,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             labelled = labelled.select("band", "set", "component")
 
     for end in ("a", "b"):  # from sets to the documents that have them
-        links = links.join(alike.select(F.col("set").alias(end), F.col("doc").alias(f"doc_{end}")), end)
+        links = links.join(close.select(F.col("set").alias(end), F.col("doc_id").alias(f"doc_{end}")), end)
     links = links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
-    groups = connected_components(equal.unionByName(links))
+    groups = connected_components(copies.where("a <> b").select("a", "b").unionByName(links))
     out = sketches.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     out = out.withColumn("component_id", F.coalesce("component", "doc_id")).drop("component")
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

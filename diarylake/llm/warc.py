@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diarylake.llm.storage import written
+from diarylake.llm.storage import discard, written
 
 #: Payloads of fewer bytes are stored again, however often they occur.
 LEAST_REVISIT_BYTES = 1_000
@@ -113,10 +113,12 @@ def reachable(candidates: DataFrame) -> DataFrame:
     while True:
         landed = written(reached.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at")), "reached-records")
         if landed.isEmpty():
+            discard(jumps, landed)
             return reached
         reached = reached.unionByName(landed)
         further = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("after"))
-        jumps = written(jumps.join(further, ["file", "next"]).select("file", "at", F.col("after").alias("next")), "jumps")
+        former, jumps = jumps, written(jumps.join(further, ["file", "next"]).select("file", "at", F.col("after").alias("next")), "jumps")
+        discard(former)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -148,8 +150,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     # A record's place is where its text begins: behind the opening, but for the first in a file.
     at = F.sum("bytes").over(within) - F.col("bytes") + F.coalesce("earlier", F.lit(0))
     successor = F.col("at") + F.col("header_bytes") + F.col("length") + 2 * len(_BLANK_LINE) + len(_OPENING) - 1
-    marks = _with_earlier(marks, F.col("bytes"), F.sum).withColumn("at", at).withColumn("next", successor)
-    marks = written(marks.select("file", "stretch", "number", "at", "next", "opens"), "archive-chain")
+    placed = _with_earlier(marks, F.col("bytes"), F.sum).withColumn("at", at).withColumn("next", successor)
+    former, marks = marks, written(placed.select("file", "stretch", "number", "at", "next", "opens"), "archive-chain")
+    discard(former)
 
     reached = reachable(marks.where("at > 0 or opens").select("file", "at", "next"))
     # A piece that begins no record belongs to the last one before it.
@@ -159,6 +162,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     cut = owned.where("at <> record").select("file", "record").distinct()
     parts = owned.join(cut, ["file", "record"], "left_semi").unionByName(owned.where("record is null"))
     parts = written(parts, "records-in-parts")  # few, as a rule; Spark knows how many when it plans the joins
+    discard(marks, owned)
 
     whole = pieces.join(parts, "number", "left_anti").select("file", "piece")
     text = F.array_sort(F.collect_list(F.struct("at", F.col("piece").cast("string").alias("text"))))
