@@ -9,18 +9,18 @@ so one search finds a character's probability in every language.
 from __future__ import annotations
 
 import math
-import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from diarylake.llm.fitting import logistic_loss, minimise, sigmoid
 from diarylake.llm.sampling import bounded_sample
 from diarylake.llm.words import mix64, slices, split_words
 
@@ -32,7 +32,7 @@ SAMPLED_TEXTS = 3_000
 #: Words whose scores a Python worker remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 400_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _BASE = np.uint64(0x100000001B3)
 
 
@@ -41,45 +41,47 @@ def _spelled(word: bytes) -> str:
     return "".join(f" {run} " for run in _LETTERS.findall(word.decode().lower()))
 
 
-def _probabilities(counts: dict[str, int], wanted: list[set[str]], letters: int) -> tuple[list[dict], list[dict]]:
-    """Interpolated Kneser-Ney log probabilities of n-grams of each length, and back-off weights of contexts."""
-    levels: list[dict[str, float]] = [defaultdict(float) for _ in range(ORDER + 1)]
-    for gram, n in counts.items():
-        if n and (len(gram) == ORDER or gram[0] == " "):
-            levels[len(gram)][gram] += n
-    for length in range(ORDER, 1, -1):  # shorter ones count the characters they were seen after
-        for gram in levels[length]:
-            levels[length - 1][gram[1:]] += 1
-    logs: list[dict[str, float]] = [{} for _ in range(ORDER + 1)]
-    backs: list[dict[str, float]] = [{} for _ in range(ORDER + 1)]
-    for length in range(1, ORDER + 1):
-        level = levels[length]
-        ones, twos = sum(n == 1 for n in level.values()), sum(n == 2 for n in level.values())
-        discount = max(0.1, ones / (ones + 2 * twos)) if ones else 0.1
-        totals, kinds = defaultdict(float), defaultdict(int)
-        for gram, n in level.items():
-            totals[gram[:-1]] += n
-            kinds[gram[:-1]] += 1
-        backs[length - 1] = {context: math.log(discount * kinds[context] / total) for context, total in totals.items()}
-        for gram in wanted[length]:
-            shorter = logs[length - 1].get(gram[1:]) if length > 1 else -math.log(letters)
-            if shorter is None:
-                shorter = backs[length - 2].get(gram[1:-1], 0.0) - math.log(letters)
-            likely = math.exp(backs[length - 1].get(gram[:-1], 0.0) + shorter)
-            if gram in level:
-                likely += (level[gram] - discount) / totals[gram[:-1]]
-            logs[length][gram] = math.log(likely)
-    return logs, backs
-
-
-def _hashed(grams: list[str]) -> np.ndarray:
-    out = np.zeros(len(grams), np.uint64)
-    if grams:
-        for column in np.array([[ord(c) for c in g] for g in grams], np.uint64).reshape(len(grams), -1).T:
-            out = out * _BASE + column
+def _hashed(letters: np.ndarray) -> np.ndarray:
+    """A hash of each row of character codes."""
+    out = np.zeros(len(letters), np.uint64)
+    for column in letters.T:
+        out = out * _BASE + column
     return mix64(out)
 
 
+@dataclass
+class _Level:
+    """The n-grams of one length seen in any language, and how often each was seen in which."""
+
+    letters: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, letters: np.ndarray, languages: np.ndarray, counts: np.ndarray, n_languages: int) -> "_Level":
+        """From rows of an n-gram's character codes, its language and a count, which may repeat."""
+        hashes, first, place = np.unique(_hashed(letters), return_index=True, return_inverse=True)
+        summed = np.bincount(place * n_languages + languages, counts, len(hashes) * n_languages)
+        return cls(letters[first], hashes, summed.reshape(len(hashes), n_languages))
+
+
+def _probabilities(level: _Level, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Interpolated Kneser-Ney log probabilities of a level's n-grams in every language.
+
+    ``shorter`` are those of the n-grams without their first character.  Also returns the
+    hashes of the contexts and their log back-off weights.
+    """
+    ones, twos = (level.counts == 1).sum(axis=0), (level.counts == 2).sum(axis=0)
+    discount = np.maximum(0.1, ones / np.maximum(ones + 2 * twos, 1))
+    contexts, place = np.unique(_hashed(level.letters[:, :-1]), return_inverse=True)
+    summed = lambda values: np.stack([np.bincount(place, column, len(contexts)) for column in values.T], axis=1)
+    totals, kinds = summed(level.counts), summed(level.counts > 0)
+    known = totals > 0
+    backs = np.log(np.where(known, discount * kinds / np.where(known, totals, 1), 1))
+    seen = np.where(level.counts > 0, (level.counts - discount) / np.maximum(totals, 1)[place], 0)
+    return np.log(np.exp(backs[place] + shorter) + seen), contexts, backs
+
+
 @dataclass
 class LanguageModel:
     """Character models of several languages and what their scores mean."""
@@ -98,26 +100,34 @@ class LanguageModel:
     _rows: np.ndarray | None = field(default=None, repr=False)
 
     @classmethod
-    def fit(cls, counts: dict[str, dict[str, int]]) -> "LanguageModel":
-        """From each language's counts of the n-grams up to the longest, spaces only at the ends of words."""
-        languages = sorted(counts)
-        wanted: list[set[str]] = [set() for _ in range(ORDER + 1)]
-        for own in counts.values():
-            for gram in own:
-                wanted[len(gram)].add(gram)
-        letters = len(wanted[1]) + 1
-        fitted = [_probabilities(counts[language], wanted, letters) for language in languages]
-
-        def table(keys: Iterable[str], of: list[dict[str, float]], missing: float) -> tuple[np.ndarray, np.ndarray]:
-            keys = sorted(keys)
-            hashes = _hashed(keys)
-            order = np.argsort(hashes)
-            values = np.array([[d.get(k, missing) for d in of] for k in keys], np.float64).reshape(len(keys), len(of))
-            return hashes[order], values[order]
-
-        grams = [table(wanted[n], [logs[n] for logs, _ in fitted], 0.0) for n in range(ORDER + 1)]
-        contexts = [table(set().union(*[b[n] for _, b in fitted]), [b[n] for _, b in fitted], 0.0) for n in range(ORDER)]
-        return cls(languages, letters, grams, contexts)
+    def fit(cls, languages: pa.Array, grams: pa.Array, counts: np.ndarray) -> "LanguageModel":
+        """From counts of each language's longest n-grams: those that are full or begin with a word's space."""
+        coded = languages.dictionary_encode()
+        names = sorted(coded.dictionary.to_pylist())
+        if not names:
+            return cls([], 1, [], [])
+        language = np.array([names.index(n) for n in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
+        lengths = pc.utf8_length(grams).to_numpy()
+        levels: list[_Level] = []
+        for n in range(ORDER, 0, -1):
+            own = np.flatnonzero(lengths == n)
+            text = "".join(grams.take(pa.array(own)).to_pylist())
+            letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64).reshape(-1, n)
+            parts = [(letters, language[own], counts[own])]
+            if levels:  # shorter ones count the characters they were seen after
+                kind, of = np.nonzero(levels[-1].counts)
+                parts.append((levels[-1].letters[kind, 1:], of, np.ones(len(kind))))
+            levels.append(_Level.of(*map(np.concatenate, zip(*parts)), len(names)))
+        levels.reverse()
+        letters = len(levels[0].hashes) + 1
+        logs = np.full((1, len(names)), -math.log(letters))
+        tables, contexts = [(np.zeros(0, np.uint64), logs[:0])], []
+        for n, level in enumerate(levels, 1):
+            ends = _find(levels[n - 2].hashes, _hashed(level.letters[:, 1:]))[0] if n > 1 else np.zeros(len(level.hashes), np.int64)
+            logs, hashes, backs = _probabilities(level, logs[ends])
+            tables.append((level.hashes, logs))
+            contexts.append((hashes, backs))
+        return cls(names, letters, tables, contexts)
 
     def _score(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word in every language, and its number of characters."""
@@ -174,12 +184,16 @@ class LanguageModel:
         if not len(entropies):
             return
         lead, best = _lead(entropies)
-        right = np.array([self.languages[b] for b in best]) == languages
-        a, b = self.confidence
-        for _ in range(200):  # gradient steps on a strictly convex loss, kept finite by its penalty
-            miss = 1 / (1 + np.exp(-np.clip(a + b * lead, -50, 50))) - right
-            a -= 0.5 * (miss.mean() + 1e-3 * a)
-            b -= 5.0 * ((miss * lead).mean() + 1e-4 * b)
+        right = (np.array(self.languages)[best] == languages).astype(np.float64)
+        rows, weight = np.stack([np.ones(len(lead)), lead], axis=1), np.full(len(lead), 1 / len(lead))
+        penalty = np.array([1e-3, 1e-4])  # keeps the loss's least point finite if all are right
+        loss = lambda at: logistic_loss(rows @ at, right, weight) + float(penalty @ at**2) / 2
+
+        def slope_and_curve(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            guess = sigmoid(rows @ at)
+            return rows.T @ (weight * (guess - right)) + penalty * at, (rows.T * (weight * guess * (1 - guess))) @ rows + np.diag(penalty)
+
+        a, b = minimise(loss, slope_and_curve, 2)
         self.confidence = (float(a), float(max(b, 1.0)))
         self.limit = float(np.quantile(entropies.min(axis=1), 0.999)) + 0.5
 
@@ -188,7 +202,7 @@ class LanguageModel:
         entropies, characters = self.entropies(texts)
         lead, best = _lead(entropies)
         a, b = self.confidence
-        score = 1 / (1 + np.exp(-np.clip(a + b * lead, -50, 50)))
+        score = sigmoid(a + b * lead)
         named = characters > 0
         languages = [self.languages[i] if ok else "und" for i, ok in zip(best.tolist(), named.tolist())]
         return languages, np.where(named, score, 0.0), named & (entropies.min(axis=1) <= self.limit)
@@ -213,7 +227,8 @@ def fit_languages(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> La
     """Fit a model on ``labelled(text, lang)``; rows without text or language are left out.
 
     At most about ``sampled_texts`` texts of each language are used, drawn at
-    random.
+    random; longer texts count with all their words.  A tenth of them only calibrates the
+    model, unless the language has few.  Repeated rows count each time.
     """
     rows = labelled.select(
         F.col("text").cast("string").alias("text"),
@@ -240,20 +255,21 @@ def fit_languages(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> La
     ends = F.sequence(F.lit(2), F.length("run"))
     gram = lambda end: F.substring(F.col("run"), F.greatest(F.lit(1), end - (ORDER - 1)), F.least(end, F.lit(ORDER)))
     grams = runs.select("lang", F.explode(F.transform(ends, gram)).alias("gram"), "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for lang, text, n in grams.collect():  # bounded by the sample
-        counts[lang][text] = n
-    for own in counts.values():  # every shorter end of a gram is looked up as well
-        for text in list(own):
-            for start in range(1, len(text)):
-                own.setdefault(text[start:], 0)
-    model = LanguageModel.fit(dict(counts))
-    if model.languages:
-        held = sample.where("held").select("text", "lang").toArrow()
-        if held.num_rows:
-            entropies, characters = model.entropies(held["text"].combine_chunks())
-            model.calibrate(entropies[characters > 0], np.array(held["lang"].to_pylist())[characters > 0])
-        model._known, model._rows = {}, None
+    counted = grams.toArrow()  # bounded by the sample
+    model = LanguageModel.fit(*(counted[name].combine_chunks() for name in ("lang", "gram")), counted["n"].to_numpy())
+    if not model.languages:
+        return model
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            entropies, characters = shared.value.entropies(batch.column("text"))
+            lists = pa.array(list(entropies), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), lists], names=["lang", "entropies"]).filter(pa.array(characters > 0))
+
+    held = sample.where("held").select("text", "lang").mapInArrow(measure, "lang string, entropies array<double>").toArrow()
+    entropies = np.array(held["entropies"].to_pylist(), np.float64).reshape(-1, len(model.languages))
+    model.calibrate(entropies, np.array(held["lang"].to_pylist(), object))
     return model
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diarylake.llm.fitting import logistic_loss, minimise, sigmoid
 from diarylake.llm.sampling import bounded_sample
 from diarylake.llm.words import slices, split_words
 
@@ -80,11 +81,47 @@ class ToxicityModel:
         owners, patterns, _ = _matches(texts, wanted)
         weights = np.array(list(self.weights.values()), np.float64)
         odds = self.start + np.bincount(owners, weights[patterns] if len(patterns) else None, len(texts))
-        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        return sigmoid(odds)
 
 
-def label_posteriors(votes: np.ndarray, annotated: np.ndarray, stands_for: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
-    """Probability that each text is toxic, from ``votes[text, voter]``, by expectation-maximisation.
+@dataclass
+class Votes:
+    """Which voters speak up for which text, as pairs of numbers; most voters are silent on most texts."""
+
+    texts: np.ndarray
+    voters: np.ndarray
+    n_texts: int
+    n_voters: int
+
+    def tally(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its voters' weights."""
+        return np.bincount(self.texts, weights[self.voters], self.n_texts)
+
+    def support(self, weights: np.ndarray) -> np.ndarray:
+        """For each voter, the sum of its texts' weights."""
+        return np.bincount(self.voters, weights[self.texts], self.n_voters)
+
+    def together(self, weights: np.ndarray, block: int = 1_000) -> np.ndarray:
+        """For each two voters, the sum of the weights of the texts that both speak up for."""
+        out = np.zeros((self.n_voters,) * 2)
+        bounds = np.searchsorted(self.texts, np.arange(0, self.n_texts + block, block))
+        for start, a, b in zip(range(0, self.n_texts, block), bounds, bounds[1:]):
+            dense = np.zeros((min(block, self.n_texts - start), self.n_voters))
+            dense[self.texts[a:b] - start, self.voters[a:b]] = 1
+            out += (dense.T * weights[start : start + block]) @ dense
+        return out
+
+    def with_silence(self) -> "Votes":
+        """The votes with one more voter, which speaks up where all others are silent."""
+        silent = np.flatnonzero(np.bincount(self.texts, minlength=self.n_texts) == 0)
+        texts = np.concatenate((self.texts, silent))
+        voters = np.concatenate((self.voters, np.full(len(silent), self.n_voters)))
+        order = np.argsort(texts, kind="stable")
+        return Votes(texts[order], voters[order], self.n_texts, self.n_voters + 1)
+
+
+def label_posteriors(votes: Votes, annotated: np.ndarray, stands_for: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
+    """Probability that each text is toxic, from its votes, by expectation-maximisation.
 
     Each text counts as the number of texts that it ``stands_for``.
     ``annotated`` is the probability that the text's annotation alone gives; it
@@ -93,46 +130,48 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, stands_for: np.nd
     are divided by how many voters it agrees with beyond chance among texts of
     either class, so voters that repeat each other count about once.  That number
     is taken from the annotations once: counted anew in every turn it can swing for
-    ever.  Each turn moves the beliefs by a smaller share, so the turns come to an end.
+    ever.  Each turn moves the beliefs by a smaller share of what the votes ask for, and
+    the turns end once they ask for next to nothing.
     """
-    votes = np.hstack([votes, ~votes.any(axis=1, keepdims=True)]).astype(np.float64)
+    votes = votes.with_silence()
     belief = annotated.astype(np.float64)
     given = np.log(belief / (1 - belief))
-    overlap = np.zeros((votes.shape[1],) * 2)
+    repeats = np.zeros((votes.n_voters,) * 2)
     for weight in (stands_for * belief, stands_for * (1 - belief)):
-        centred = (votes - (weight @ votes + 0.5) / (weight.sum() + 1)) * np.sqrt(weight)[:, None]
-        spread = np.sqrt((centred**2).sum(axis=0)) + 1e-9
-        overlap = np.maximum(overlap, (centred.T @ centred) / np.outer(spread, spread))
-    np.fill_diagonal(overlap, 1)
-    repeats = np.where(overlap > 0.3, overlap, 0).sum(axis=1)
+        support, total = votes.support(weight), weight.sum()
+        mean = (support + 0.5) / (total + 1)
+        shared = votes.together(weight) - np.outer(mean, support) - np.outer(support, mean) + total * np.outer(mean, mean)
+        spread = np.sqrt(np.maximum(shared.diagonal(), 0)) + 1e-9
+        repeats = np.maximum(repeats, shared / np.outer(spread, spread))
+    np.fill_diagonal(repeats, 1)
+    repeats = np.where(repeats > 0.3, repeats, 0).sum(axis=1)
     for turn in count(1):
-        toxic, clean = ((weight @ votes + 0.5) / (weight.sum() + 1) for weight in (stands_for * belief, stands_for * (1 - belief)))
-        odds = given + votes @ (np.log(toxic / clean) / repeats)
-        step = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - belief) / np.sqrt(turn)
-        belief = belief + step
-        if np.average(np.abs(step), weights=stands_for) < tolerance:
+        toxic, clean = ((votes.support(weight) + 0.5) / (weight.sum() + 1) for weight in (stands_for * belief, stands_for * (1 - belief)))
+        change = sigmoid(given + votes.tally(np.log(toxic / clean) / repeats)) - belief
+        belief = belief + change / np.sqrt(turn)
+        if np.average(np.abs(change), weights=stands_for) < tolerance:
             return belief
 
 
-def fit_linear(
-    votes: np.ndarray, target: np.ndarray, stands_for: np.ndarray, penalty: float = 0.1, steps: int = 50
-) -> tuple[float, np.ndarray]:
-    """Logistic regression on soft labels by Newton steps; returns the intercept and the weights.
+def fit_linear(votes: Votes, target: np.ndarray, stands_for: np.ndarray, penalty: float = 0.1) -> tuple[float, np.ndarray]:
+    """Logistic regression on soft labels; returns the intercept and the voters' weights.
 
-    Each row counts as the number of texts that it ``stands_for``.
+    Each text counts as the number of texts that it ``stands_for``.
     """
-    rows = np.hstack([np.ones((len(votes), 1)), votes])
-    weights = np.zeros(rows.shape[1])
-    ridge = np.full(len(weights), penalty)
+    ridge = np.full(votes.n_voters + 1, penalty)
     ridge[0] = 1e-3
-    for _ in range(steps):
-        guess = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (stands_for * (guess - target)) + ridge * weights
-        curve = (rows * (stands_for * (guess * (1 - guess) + 1e-6))[:, None]).T @ rows + np.diag(ridge)
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
+    odds = lambda at: at[0] + votes.tally(at[1:])
+    loss = lambda at: logistic_loss(odds(at), target, stands_for) + float(ridge @ at**2) / 2
+
+    def slope_and_curve(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        guess = sigmoid(odds(at))
+        miss, bend = stands_for * (guess - target), stands_for * guess * (1 - guess)
+        curve = np.zeros((len(at),) * 2)
+        curve[0, 0], curve[0, 1:], curve[1:, 1:] = bend.sum(), votes.support(bend), votes.together(bend)
+        curve[1:, 0] = curve[0, 1:]
+        return np.append(miss.sum(), votes.support(miss)) + ridge * at, curve + np.diag(ridge)
+
+    weights = minimise(loss, slope_and_curve, votes.n_voters + 1)
     return float(weights[0]), weights[1:]
 
 
@@ -141,8 +180,9 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
 
     At most about ``sampled_texts`` texts of each class are used, drawn at
     random.  Each stands for its share of the class's texts, so scores follow the
-    true share of toxic texts in a table of any size.  Without any toxic text the
-    model calls nothing toxic.
+    true share of toxic texts in a table of any size.  Texts of any length are read whole,
+    and repeated rows count each time.  Without any toxic text the model calls
+    nothing toxic.
     """
     rows = labelled.select(
         F.col("text").cast("string").alias("text"),
@@ -177,12 +217,14 @@ def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Tox
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(patterns.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], names=["toxic", "votes"])
 
-    voted = sample.mapInArrow(vote, "toxic boolean, votes array<int>").toArrow()
-    votes = np.zeros((voted.num_rows, len(names)), np.float32)
+    voted = sample.mapInArrow(vote, "toxic boolean, votes array<int>")
+    # Texts with the same label and the same voters are one row here.
+    voted = voted.groupBy("toxic", "votes").agg(F.count(F.lit(1)).alias("n")).toArrow()
     lists = voted["votes"].combine_chunks()
-    votes[np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()] = 1
+    texts = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    votes = Votes(texts, lists.flatten().to_numpy(), len(lists), len(names))
     label = voted["toxic"].to_numpy().astype(bool)
-    stands_for = np.where(label, everywhere[True] / n_toxic, everywhere.get(False, 0) / max(1, n_clean))
+    stands_for = voted["n"].to_numpy() * np.where(label, everywhere[True] / n_toxic, everywhere.get(False, 0) / max(1, n_clean))
     belief = label_posteriors(votes, np.where(label, 0.9, 0.02), stands_for)
     start, weights = fit_linear(votes, belief, stands_for)
     return ToxicityModel(start, {p: float(w) for p, w in zip(names, weights)})
