@@ -32,9 +32,12 @@ def period_of(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def row_period(day: Column, diary_entry: Column) -> Column:
-    """Period of a child row: its own date, else the day named by its key."""
-    return F.coalesce(period_of(day), F.substring(diary_entry, 1, 7))
+def row_period(day: Column, key: Column) -> Column:
+    """Period of a row: the month of the day that its key names, else of its own date.
+
+    So all rows of a day lie in the day's month, even those dated otherwise.
+    """
+    return F.coalesce(F.when(key.rlike(ISO_DAY_PREFIX), F.substring(key, 1, 7)), period_of(day))
 
 
 def utc_hour(ts: Column) -> Column:

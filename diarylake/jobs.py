@@ -15,18 +15,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diarylake.functions.dates import parse_day
+from diarylake.functions.dates import parse_day, period_of
 from diarylake.operators import documents as docs_ops
 from diarylake.operators import flatten as flat
 from diarylake.operators import summary
 from diarylake.sources.landing import read_doc_lines, read_documents_table, read_flat_tables
 from diarylake.operators import approx as approx_ops
-from diarylake.operators import habits, merge, nest, patterns, search, weights
+from diarylake.operators import changes, habits, meals, merge, nest, patterns, search, weights
+from diarylake.plans import accounts
 from diarylake.plans import ingest as ingest_plan
 from diarylake.plans.views import register_views as _register
-from diarylake.schema import FOOD_FIXED, FOOD_METRICS, STORE_FILE_NAMES, VIEW_NAMES
+from diarylake.schema import CHILD_MEMBERS, FOOD_FIXED, FOOD_METRICS, NUTRIENTS, STORE_FILE_NAMES, VIEW_NAMES
 from diarylake.session import work_folder
-from diarylake.sources.lines import documents_from_lines, parse_lines, parse_report, route_lines
+from diarylake.sources.lines import checked_lines, documents_from_lines, parse_lines, parse_report, route_lines
 from diarylake.sources.store import Store
 from diarylake.streaming import jobs as streams
 from diarylake.streaming.sinks import BatchLog
@@ -138,6 +139,11 @@ def daily_summary(spark, data_dir):
     return spark.table("daily")
 
 
+def day_gap_fill(spark, data_dir):
+    """The daily summary without gaps in the calendar."""
+    return summary.fill_day_gaps(_store(spark, data_dir))
+
+
 def meal_nutrients(spark, data_dir):
     t = _store(spark, data_dir)
     return summary.meal_nutrients(t.foods, t.days)
@@ -221,7 +227,11 @@ def _snapshot_store(spark, data_dir, name, index=False, summary=False) -> Store:
 def write_store_tables(spark, data_dir):
     """Write the five tables by month and read them back; returns the food table."""
     store = Store.open(spark, work_folder(spark, "write-store"))
-    ingest_plan.write_tables(store, _store(spark, data_dir), index=False, summary=False)
+    tables = _store(spark, data_dir)
+    for member in CHILD_MEMBERS:  # by each row's own date, where it has one
+        own = F.coalesce(period_of(F.col("date")), F.substring("diary_entry", 1, 7))
+        tables = tables.replace(**{member: getattr(tables, member).withColumn("period", own)})
+    ingest_plan.write_tables(store, tables, index=False, summary=False)
     for member in ingest_plan.MEMBERS:
         store.read(member).write.format("noop").mode("overwrite").save()
     return store.read("foods", keep_period=True)
@@ -313,6 +323,8 @@ def load_one_day(spark, data_dir):
     newest = docs_ops.valid_documents(docs).agg(
         F.max_by(F.struct("user_id", "date"), F.col("load_seq")).alias("d")
     ).first()["d"]
+    if newest is None:
+        return summary.daily(_store(spark, data_dir)).limit(0)
     user, day = newest["user_id"], newest["date"]
     store = _snapshot_store(spark, data_dir, "one-day")
     return ingest_plan.load_day(store, docs, user, day, ONE_DAY_MEASUREMENTS, index=False, summary=False)
@@ -367,7 +379,9 @@ def parse_doc_lines(spark, data_dir):
     Malformed lines go to a quarantine folder and well-formed ones are handed
     on as documents; the result reports every line.
     """
-    lines = _lines(spark, data_dir)
+    folder = work_folder(spark, "checked-lines")
+    checked_lines(_lines(spark, data_dir)).write.parquet(folder)
+    lines = spark.read.parquet(folder)
     documents = route_lines(lines, work_folder(spark, "quarantine"))
     documents.write.mode("errorifexists").parquet(work_folder(spark, "landing"))
     return parse_report(lines)
@@ -391,6 +405,7 @@ SEARCH_ALL_TERMS = ["oat", "milk"]
 SEARCH_ANY_TERMS = ["rowing", "swimming", "jump"]
 SEARCH_PHRASE = "peanut butter"
 SEARCH_PREFIX = "mar"
+SEARCH_DIARY_TERMS = ["Spinach", "walking"]
 
 
 def search_all_terms(spark, data_dir):
@@ -413,6 +428,12 @@ def search_prefix(spark, data_dir):
     return search.with_prefix(days, ["notes"], SEARCH_PREFIX).select("id", "user_id", "date", "n_tokens")
 
 
+def search_diary(spark, data_dir):
+    """Days on which spinach and walking both occur, answered from the stored postings."""
+    store = _snapshot_store(spark, data_dir, "diary-search", index=True)
+    return search.search_diary(store.read("postings"), SEARCH_DIARY_TERMS)
+
+
 def token_frequencies(spark, data_dir):
     return search.token_frequencies(search.table_tokens(_store(spark, data_dir)))
 
@@ -421,6 +442,61 @@ def food_name_canonical(spark, data_dir):
     return habits.food_name_canonical(_store(spark, data_dir).foods)
 
 
+# --- meals and versions ------------------------------------------------------
+
+def foods_eaten_together(spark, data_dir):
+    """Pairs of foods that share a meal, and how much more often than chance."""
+    t = _store(spark, data_dir)
+    return meals.foods_eaten_together(t.foods, t.days)
+
+
+def usual_meals(spark, data_dir):
+    """Sets of foods that a user has eaten together more than once."""
+    t = _store(spark, data_dir)
+    return meals.usual_meals(t.foods, t.days)
+
+
+def food_facts(spark, data_dir):
+    """Typical nutrients of one unit of every food."""
+    return meals.food_facts(_store(spark, data_dir).foods, NUTRIENTS)
+
+
+def day_changes(spark, data_dir):
+    """What each further load of a day added, removed and edited."""
+    return changes.day_changes(_docs(spark, data_dir))
+
+
+def audit_totals(spark, data_dir):
+    """The service's totals of each day beside the sums of its foods."""
+    return changes.audit_totals(_docs(spark, data_dir))
+
+
+def verify_store(spark, data_dir):
+    """How every stored day compares with the latest document of that day."""
+    t = _store(spark, data_dir)
+    return changes.verify_store(_docs(spark, data_dir), t.days, t.foods)
+
+
+def erase_account(spark, data_dir):
+    """Erase the account with most stored days from a copy of all tables; per table, what went and what stayed."""
+    tables, docs, lines = _store(spark, data_dir), _docs(spark, data_dir), _lines(spark, data_dir)
+    user_id = tables.days.groupBy("user_id").count().sort(F.desc("count"), "user_id").first()
+    user_id = user_id["user_id"] if user_id else ""
+    store = Store.open(spark, work_folder(spark, "erase-account"))
+    ingest_plan.write_tables(store, tables)
+    names = F.create_map(*[F.lit(x) for pair in STORE_FILE_NAMES.items() for x in pair])
+    erased = accounts.erase_from_store(store, user_id).withColumn("table_name", F.try_element_at(names, F.col("table_name")))
+    out = erased.where("table_name is not null").select("table_name", "n_removed", "n_left")
+    for name, rows, kept in (
+        ("diary_docs", docs, accounts.without_account(docs, user_id)), ("doc_lines", lines, accounts.lines_without_account(lines, user_id))
+    ):
+        folder = work_folder(spark, name)
+        kept.write.parquet(folder)
+        left = spark.read.parquet(folder).count()
+        out = out.unionByName(spark.createDataFrame([(name, rows.count() - left, left)], out.schema))
+    return out
+
+
 # --- analytics ---------------------------------------------------------------
 
 def top_foods_per_user(spark, data_dir):
@@ -438,6 +514,11 @@ def weight_asof(spark, data_dir):
     return weights.weight_asof(t.measurements, t.days)
 
 
+def intake_between_weighings(spark, data_dir):
+    """Changes in weight beside the calories eaten and burned in between."""
+    return weights.intake_between_weighings(_store(spark, data_dir))
+
+
 def weight_change(spark, data_dir):
     t = _store(spark, data_dir)
     return weights.weight_change(t.measurements, t.days)

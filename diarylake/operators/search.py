@@ -120,6 +120,21 @@ def search_all_terms(rows: DataFrame, postings: DataFrame, terms: Iterable[str])
     return rows.join(hits, "id", "left_semi")
 
 
+def search_diary(postings: DataFrame, terms: Iterable[str]) -> DataFrame:
+    """Stored days on which every term occurs somewhere, and in which columns.
+
+    ``postings`` is a stored index over all columns; only those of the terms are read.  The terms may be
+    spread over the day's notes, foods, exercises and measurements.  Returns ``user_id, date`` and
+    ``found_in``, the sorted ``table.column`` names with a hit; no rows without terms.
+    """
+    wanted = _folded_terms(terms)
+    column = F.concat_ws(".", "table_name", "column_name")
+    hits = postings.where(F.col("token").isin(wanted) & F.col("user_id").isNotNull()).groupBy("user_id", "date").agg(
+        F.count_distinct("token").alias("n"), F.array_sort(F.collect_set(column)).alias("found_in")
+    )
+    return hits.where((F.col("n") == len(wanted)) & F.lit(bool(wanted))).select("user_id", "date", "found_in")
+
+
 def search_any_term(rows: DataFrame, postings: DataFrame, terms: Iterable[str]) -> DataFrame:
     """Rows holding at least one folded term, with the number of distinct terms found."""
     wanted = _folded_terms(terms)

@@ -127,6 +127,13 @@ def daily(tables: Tables) -> DataFrame:
     return out.select(*DAILY_COLUMNS)
 
 
+def fill_day_gaps(tables: Tables) -> DataFrame:
+    """The daily summary for every date from a user's first to last stored day, NULL on days without a diary."""
+    spans = tables.days.groupBy("user_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    calendar = spans.select("user_id", F.explode(F.sequence("first", "last")).alias("date"))
+    return calendar.join(daily(tables), ["user_id", "date"], "left").select(*DAILY_COLUMNS)
+
+
 def net_calories(tables: Tables) -> DataFrame:
     """Calories eaten minus burned per stored day; a NULL side counts as 0."""
     eaten = tables.foods.groupBy("diary_entry").agg(F.sum("calories").alias("total_calories"))

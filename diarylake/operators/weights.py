@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from diarylake.operators.summary import day_keys
-from diarylake.schema import WEIGHT_NAME
+from diarylake.operators.summary import day_keys, weight_by_day
+from diarylake.schema import WEIGHT_NAME, Tables
 
 
 def day_weights(measurements: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
@@ -27,6 +27,32 @@ def day_weights(measurements: DataFrame, days: DataFrame, how: str = "inner") ->
     return day_keys(days).join(per_day, "diary_entry", how).select("user_id", "date", "weight")
 
 
+def intake_between_weighings(tables: Tables) -> DataFrame:
+    """Each change in a user's weight beside the calories eaten and burned since the weighing before.
+
+    Every stored day belongs to the latest weighing on or before it, found in one
+    pass over the user's days in order, so no day is compared with any interval.
+    """
+    eaten = tables.foods.groupBy("diary_entry").agg(F.sum("calories").alias("eaten"))
+    burned = tables.exercises.groupBy("diary_entry").agg(F.sum("calories_burned").alias("burned"))
+    weights = weight_by_day(tables.measurements)
+    days = day_keys(tables.days)
+    for part in (eaten, burned, weights):
+        days = days.join(part, "diary_entry", "left")
+    order = Window.partitionBy("user_id").orderBy("date")
+    weighed = F.when(F.col("weight").isNotNull(), F.struct("date", "weight"))
+    intervals = days.withColumn("start", F.last(weighed, ignorenulls=True).over(order)).where("start is not null")
+    sums = intervals.groupBy("user_id", "start").agg(
+        F.count("eaten").cast("int").alias("n_logged"), F.sum("eaten").alias("calories_eaten"), F.sum("burned").alias("calories_burned")
+    )
+    end = F.lead("start").over(Window.partitionBy("user_id").orderBy("start.date"))
+    return sums.withColumn("end", end).where("end is not null").select(
+        "user_id", F.col("start.date").alias("start_date"), F.col("end.date").alias("end_date"),
+        F.col("start.weight").alias("start_weight"), F.col("end.weight").alias("end_weight"),
+        "n_logged", "calories_eaten", "calories_burned",
+    )
+
+
 def weight_trend_7d(measurements: DataFrame, days: DataFrame) -> DataFrame:
     """Each weighed day with the mean of the user's weights over the trailing 7 calendar days."""
     w = (

@@ -42,15 +42,16 @@ PERIOD = "period"
 
 
 def with_period(df: DataFrame) -> DataFrame:
-    """Add the storage month of each row (its date, else the date in its key)."""
+    """Add the storage month of each row (see :func:`row_period`)."""
     if PERIOD in df.columns:
         return df
-    if "diary_entry" in df.columns:
-        return df.withColumn(PERIOD, row_period(F.col("date"), F.col("diary_entry")))
-    for key in ("id", "row_id"):
-        if key in df.columns:
-            return df.withColumn(PERIOD, row_period(F.col("date"), F.col(key)))
-    return df.withColumn(PERIOD, F.date_format("date", "yyyy-MM"))
+    key = _day_key(df.columns)
+    return df.withColumn(PERIOD, row_period(F.col("date"), F.col(key) if key else F.lit(None).cast("string")))
+
+
+def _day_key(columns: Iterable[str]) -> str | None:
+    """The column that begins with the day a row belongs to."""
+    return next((c for c in ("diary_entry", "day_id", "id") if c in columns), None)
 
 
 def merged_schema(old: T.StructType | None, new: T.StructType, fixed: list[str]) -> T.StructType:
@@ -76,6 +77,7 @@ class Store:
         self.files = Files(spark)
         self.version = 0
         self.tables: dict[str, dict] = {}
+        self._own_folders: list[tuple[str, str]] = []
 
     # -- manifest ---------------------------------------------------------
     @classmethod
@@ -193,10 +195,13 @@ class Store:
         if periods is not None:
             months = sorted(set(periods))
             rows = rows.where(F.col(PERIOD).isin(months))
-            if months:  # plain bounds on the date let Parquet skip other months
+            if months:  # plain bounds on date and key let Parquet skip other months
                 after = F.add_months(F.lit(f"{months[-1]}-01").cast("date"), 1)
                 within = (F.col("date") >= F.lit(f"{months[0]}-01").cast("date")) & (F.col("date") < after)
-                rows = rows.where(F.col("date").isNull() | within)
+                key = _day_key(rows.columns)
+                if key:
+                    within = within | ((F.col(key) >= months[0]) & (F.col(key) < f"{months[-1]}-99"))
+                rows = rows.where(within)
         return rows.select(*[f.name for f in schema.fields])
 
     def adopt(self, paths: dict[str, str], fixed: dict[str, list[str]] | None = None) -> None:
@@ -241,13 +246,14 @@ class Store:
         self.files.write_text(f"{self.root}/_pending/{run}.json", json.dumps(doc))
 
         def write_one(name: str, df: DataFrame) -> None:
-            key = next((c for c in ("id", "row_id", "user_id") if c in df.columns), PERIOD)
+            key = next((c for c in ("token", "id", "user_id") if c in df.columns), PERIOD)
             # Range partitioning on (month, key) keeps each month in few files,
             # splits a month far larger than the rest over several tasks, and
             # leaves files sorted by key so Parquet statistics can skip files
-            # on key lookups.
+            # on key lookups; postings are looked up by token.
             laid_out = df.repartitionByRange(F.col(PERIOD), F.col(key)).sortWithinPartitions(PERIOD, key)
             laid_out.write.mode("errorifexists").partitionBy(PERIOD).parquet(f"{self.root}/{name}/run={run}")
+            self._own_folders.append((name, run))
 
         # The tables are written as concurrent Spark jobs so that their tasks
         # and file commits overlap; the version is committed only after all
@@ -257,3 +263,24 @@ class Store:
                 done.result()
         self._commit(self._applied(doc))
         self.files.delete_own(f"{self.root}/_pending/{run}.json")
+
+    def drop_old_versions(self) -> list[str]:
+        """Delete the files that this handle wrote and that the current version no longer reads.
+
+        Returns the folders of other runs that hold such files.  They are left
+        alone, as whoever made them may still read them.
+        """
+        foreign = []
+        for name, entry in self.tables.items():
+            current = set(entry["periods"].items())
+            for folder in self.files.list_names(f"{self.root}/{name}"):
+                run = folder.removeprefix("run=")
+                for month in self.files.list_names(f"{self.root}/{name}/{folder}"):
+                    if not month.startswith(f"{PERIOD}=") or (month.removeprefix(f"{PERIOD}="), run) in current:
+                        continue
+                    path = f"{self.root}/{name}/{folder}/{month}"
+                    if (name, run) in self._own_folders:
+                        self.files.delete_own(path)
+                    else:
+                        foreign.append(path)
+        return foreign

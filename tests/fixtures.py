@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from diarylake.schema import ARRIVED_DOC_SCHEMA
+from diarylake.schema import ARRIVED_DOC_SCHEMA, BASE_SCHEMAS, Tables
 
 ARRIVAL = datetime.datetime(2021, 7, 9, 8, 0, 0)
 
@@ -48,3 +48,15 @@ def golden_day():
 
 def documents(spark, rows):
     return spark.createDataFrame(rows, ARRIVED_DOC_SCHEMA)
+
+
+def stored(spark, **rows):
+    """The five tables from dicts; what a row doesn't name is NULL."""
+    return Tables(**{
+        name: spark.createDataFrame([{**dict.fromkeys(schema.names), **row} for row in rows.get(name, [])], schema)
+        for name, schema in BASE_SCHEMAS.items()
+    })
+
+
+def stored_day(user, day, **more):
+    return {"id": f"{day}/{user}", "user_id": user, "date": datetime.date.fromisoformat(day), **more}

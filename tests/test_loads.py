@@ -81,7 +81,8 @@ def test_one_day_load(spark):
 
 def test_only_a_single_json_object_is_well_formed(spark):
     bodies = {'{"a":1}': True, ' {"a":{}} ': True, '{"a":1} {"b":2}': False, '{"a":1} x}': False, "{'a':1}": False,
-              "[1]": False, "": False, '{"a":': False, "<html>": False, '{"a":1},{"b":2}': False, "3": False}
+              "[1]": False, "": False, '{"a":': False, "<html>": False, '{"a":1}]': False, '{"a":1}] x': False, '{"a":NaN}': False, '{"a":1},2]': False,
+              '{"a":1},{"b":2}': False, "3": False}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r[0]: r[1] for r in rows.select("body", well_formed(rows.body)).collect()} == bodies
 
