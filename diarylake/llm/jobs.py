@@ -85,7 +85,7 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of them."""
     docs = table(spark, data_dir, "documents")
     labels = table(spark, data_dir, "labels").where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(labels, docs))
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

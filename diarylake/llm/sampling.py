@@ -21,6 +21,7 @@ def bounded_sample(rows: DataFrame, group: str, most: int, seed: int = 0) -> Dat
     """
     drawn = rows.withColumn("_draw", F.rand(seed)).withColumn("_tenth", F.rand(seed + 1) < 0.1)
     counts = rows.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = written(counts, "group-sizes")  # so that Spark knows it is small and leaves the rows where they are
     chosen = drawn.join(counts, F.col(group) == F.col("_group")).where(F.col("_draw") * F.col("_rows") < most)
     chosen = chosen.withColumn("held", F.col("_tenth") & (F.col("_rows") >= LEAST_HELD))
     return written(chosen.drop("_draw", "_tenth", "_group", "_rows"), "sample")

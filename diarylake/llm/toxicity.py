@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from diarylake.llm.fitting import logistic_loss, minimise, sigmoid
 from diarylake.llm.sampling import bounded_sample
+from diarylake.llm.storage import written
 from diarylake.llm.words import slices, split_words
 
 #: Labelled texts of each class that the voters are found and weighed on at most.
@@ -175,20 +176,23 @@ def fit_linear(votes: Votes, target: np.ndarray, stands_for: np.ndarray, penalty
     return float(weights[0]), weights[1:]
 
 
-def fit_toxicity(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, docs: DataFrame | None = None, sampled_texts: int = SAMPLED_TEXTS) -> ToxicityModel:
     """Fit on ``labelled(text, toxic)``; rows with a NULL label are left out.
 
+    If the texts are elsewhere, ``labelled`` has ``doc_id`` instead and ``docs(doc_id, text)`` holds
+    them; only those drawn are then looked up.
+
     At most about ``sampled_texts`` texts of each class are used, drawn at
     random.  Each stands for its share of the class's texts, so scores follow the
     true share of toxic texts in a table of any size.  Texts of any length are read whole,
     and repeated rows count each time.  Without any toxic text the model calls
     nothing toxic.
     """
-    rows = labelled.select(
-        F.col("text").cast("string").alias("text"),
-        (F.col("toxic").cast("int") == 1).alias("toxic"),
-    ).where("toxic is not null")
+    own = F.col("text").cast("string").alias("text") if docs is None else F.col("doc_id")
+    rows = labelled.select(own, (F.col("toxic").cast("int") == 1).alias("toxic")).where("toxic is not null")
     sample = bounded_sample(rows, "toxic", sampled_texts)
+    if docs is not None:
+        sample = written(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id"), "sampled-texts")
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
     everywhere = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}

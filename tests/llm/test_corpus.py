@@ -230,7 +230,7 @@ def test_toxicity_follows_the_true_share_in_a_sample(spark):
     insult = lambda i: "grobian" if i % 40 == 0 or i % 1_000 == 1 else ""
     rows = [(i, f"plain text number{i} {insult(i)}", int(i % 20 == 0)) for i in range(8_000)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    whole, sampled = (fit_toxicity(labelled, most).score(pa.array(["plain text"]))[0] for most in (8_000, 400))
+    whole, sampled = (fit_toxicity(labelled, sampled_texts=most).score(pa.array(["plain text"]))[0] for most in (8_000, 400))
     assert whole < 0.1 and abs(sampled - whole) < 0.02
 
 
