@@ -149,7 +149,7 @@ def test_neighbours_with_ties_and_unusable_vectors(spark):
     rows = [(i, random.normal(size=8).tolist()) for i in range(300)]
     rows[7] = (7, rows[6][1])
     rows += [(400, None), (420, [0.0] * 8), (440, [float("nan")] * 8), (460, [1.0, None] * 4), (480, [1.0])]
-    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5)
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5, recall=1)
     got = {}
     for r in found.sort("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
