@@ -24,6 +24,7 @@ from diarylake.operators import approx as approx_ops
 from diarylake.operators import changes, habits, meals, merge, nest, patterns, search, weights
 from diarylake.plans import accounts
 from diarylake.plans import ingest as ingest_plan
+from diarylake.plans import landing
 from diarylake.plans.views import register_views as _register
 from diarylake.schema import CHILD_MEMBERS, FOOD_FIXED, FOOD_METRICS, NUTRIENTS, STORE_FILE_NAMES, VIEW_NAMES
 from diarylake.session import work_folder
@@ -387,6 +388,12 @@ def parse_doc_lines(spark, data_dir):
     return parse_report(lines)
 
 
+def load_landing_files(spark, data_dir):
+    """Load all landing lines into a copy of the store; per line, what became of it."""
+    store = _snapshot_store(spark, data_dir, "landing-files", index=True, summary=True)
+    return landing.load_landing_files(store, _lines(spark, data_dir))
+
+
 def nest_meals(spark, data_dir):
     return nest.nest_meals(_store(spark, data_dir).foods)
 
