@@ -32,6 +32,9 @@ SAMPLED_TEXTS = 3_000
 #: Words whose scores a Python worker remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 400_000
 
+#: Bytes of new words that are scored together, which bounds the tables made for their characters.
+SCORED_BYTES = 1 << 18
+
 _LETTERS = regex.compile(r"\p{L}+")
 _BASE = np.uint64(0x100000001B3)
 
@@ -174,7 +177,9 @@ class LanguageModel:
         new = [w for w in words.vocabulary if w not in self._known]
         if new:
             self._known.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-            self._rows = np.concatenate((self._rows, self._score(new)))
+            group = np.cumsum([len(w) for w in new]) // SCORED_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(new)]
+            self._rows = np.concatenate([self._rows, *(self._score(new[a:b]) for a, b in zip(cuts, cuts[1:]))])
         rows = self._rows[np.fromiter((self._known[w] for w in words.vocabulary), np.int64, len(words.vocabulary))]
         sums = np.stack([np.bincount(words.texts, column[words.codes], len(words.bounds) - 1) for column in rows.T], axis=1)
         return -sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
