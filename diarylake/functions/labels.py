@@ -34,5 +34,8 @@ def split_label(label: Column) -> Column:
 
 
 def joined_label(brand: Column, name: Column) -> Column:
-    """Inverse of :func:`split_label`: ``brand - name``, or ``name`` alone."""
-    return F.when(brand.isNull(), name).otherwise(F.concat(brand, F.lit(BRAND_END), name))
+    """Inverse of :func:`split_label`: ``brand - name``, or ``name`` alone.
+
+    Beside a brand, a NULL name counts as empty, so the brand is kept.
+    """
+    return F.when(brand.isNull(), name).otherwise(F.concat(brand, F.lit(BRAND_END), F.coalesce(name, F.lit(""))))

@@ -128,7 +128,7 @@ def assemble_documents(tables: Tables, keep_null_measurements: bool = False) ->
 
 NEST_MEALS_SQL = (
     "select diary_entry, meal, list(struct_pack(pos := pos, short_name := case when brand is null then name "
-    "else brand || ' - ' || name end, calories := calories) order by pos) as items "
+    "else brand || ' - ' || coalesce(name, '') end, calories := calories) order by pos) as items "
     "from stored_foods group by diary_entry, meal"
 )
 
