@@ -127,9 +127,9 @@ def normalize_exercise_metric_keys(spark, data_dir):
 
 
 def widen_food_metrics(spark, data_dir):
-    """Food rows with one column per metric name found in the batch."""
+    """Food rows with one column per metric name found in the batch, rare names in a map if there are very many."""
     found = flat.discover_metrics(_chosen(spark, data_dir, "meals", "exercises", "goals"))
-    return flat.food_entry_items(_chosen(spark, data_dir, "meals"), set(found["foods"]) | set(flat.FOOD_METRICS))
+    return flat.food_entry_items(_chosen(spark, data_dir, "meals"), *found["foods"])
 
 
 # --- summaries over the store ---------------------------------------------

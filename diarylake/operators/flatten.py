@@ -14,9 +14,10 @@ stable across reloads and partitionings.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diarylake.functions.dates import day_text
@@ -30,12 +31,27 @@ from diarylake.schema import (
     FOOD_METRICS,
     GOAL_FIXED,
     GOAL_METRICS,
+    OTHER_METRICS,
     Tables,
 )
 
 # Prefix given to a metric whose name collides with a fixed column.
 METRIC_PREFIX = "metric_"
 
+# Most metrics of one table that get a column each; rarer ones share a map.
+MOST_METRIC_COLUMNS = 200
+
+
+class Metrics(NamedTuple):
+    """The metrics of a table that get a column each, and whether a map holds the others."""
+
+    columns: Iterable[str]
+    others: bool = False
+
+
+BASE_METRICS = {"foods": FOOD_METRICS, "exercises": EXERCISE_METRICS, "goals": GOAL_METRICS}
+_FIXED = {"foods": FOOD_FIXED, "exercises": EXERCISE_FIXED, "goals": GOAL_FIXED}
+
 
 def day_id(date: Column, user_id: Column) -> Column:
     """The key of a stored day: ``yyyy-MM-dd/user_id``."""
@@ -65,7 +81,7 @@ def metric_columns(metrics: Iterable[str], fixed: Sequence[str]) -> list[tuple[s
     Spark resolves column names case-insensitively (the later spelling in
     sort order wins when one entry holds several).
     """
-    taken = {c.lower() for c in fixed}
+    taken = {c.lower() for c in (*fixed, OTHER_METRICS)}
     plan: dict[str, tuple[str, list[str]]] = {}
     for m in sorted(set(metrics)):
         column = METRIC_PREFIX + m if m.lower() in taken else m
@@ -77,12 +93,15 @@ def metric_columns(metrics: Iterable[str], fixed: Sequence[str]) -> list[tuple[s
     return sorted(plan.values(), key=lambda p: p[0])
 
 
-def _metric_select(m: Column, plan: list[tuple[str, list[str]]]) -> list[Column]:
+def _metric_select(m: Column, plan: list[tuple[str, list[str]]], others: bool) -> list[Column]:
     out = []
     for column, keys in plan:
         lookups = [F.try_element_at(m, F.lit(k)) for k in reversed(keys)]
         value = lookups[0] if len(lookups) == 1 else F.coalesce(*lookups)
         out.append(value.cast("double").alias(column))
+    if others:
+        own = [k for _, keys in plan for k in keys]
+        out.append(F.map_filter(m, lambda k, v: ~k.isin(own)).cast("map<string,double>").alias(OTHER_METRICS))
     return out
 
 
@@ -129,12 +148,13 @@ def exercise_rows(chosen: DataFrame) -> DataFrame:
     ).select("user_id", "date", "pos", "entry.type", "entry.item")
 
 
-def food_entry_items(chosen: DataFrame, metrics: Iterable[str] | None = None) -> DataFrame:
+def food_entry_items(chosen: DataFrame, metrics: Iterable[str] | None = None, others: bool = False) -> DataFrame:
     """One row per food logged, tagged with its meal; identical foods stay separate.
 
     The label is split into ``brand`` and ``name``; ``quantity`` text is read
     as a number (NULL when it is not a plain decimal); each metric becomes a
-    column after the fixed ones.
+    column after the fixed ones.  With ``others``, the map ``other_metrics``
+    holds every metric that isn't among ``metrics``.
     """
     plan = metric_columns(FOOD_METRICS if metrics is None else metrics, FOOD_FIXED)
     label = split_label(food_label(F.col("item.short_name"), F.col("item.name")))
@@ -149,12 +169,12 @@ def food_entry_items(chosen: DataFrame, metrics: Iterable[str] | None = None) ->
             F.col("label.name").alias("name"),
             parse_decimal(F.col("item.quantity")).alias("quantity"),
             F.col("item.unit").alias("unit"),
-            *_metric_select(F.col("nutrition"), plan),
+            *_metric_select(F.col("nutrition"), plan, others),
         )
     )
 
 
-def exercise_entry_items(chosen: DataFrame, metrics: Iterable[str] | None = None) -> DataFrame:
+def exercise_entry_items(chosen: DataFrame, metrics: Iterable[str] | None = None, others: bool = False) -> DataFrame:
     """One row per exercise logged, tagged with its type.
 
     Names are never split.  Metric names have spaces replaced by underscores
@@ -168,17 +188,17 @@ def exercise_entry_items(chosen: DataFrame, metrics: Iterable[str] | None = None
             *_child_key_columns(),
             "type",
             F.col("item.name").alias("name"),
-            *_metric_select(F.col("nutrition"), plan),
+            *_metric_select(F.col("nutrition"), plan, others),
         )
     )
 
 
-def goals(chosen: DataFrame, metrics: Iterable[str] | None = None) -> DataFrame:
+def goals(chosen: DataFrame, metrics: Iterable[str] | None = None, others: bool = False) -> DataFrame:
     """Exactly one wide row of targets per chosen day, even from an empty map."""
     plan = metric_columns(GOAL_METRICS if metrics is None else metrics, GOAL_FIXED)
     return chosen.select(
         "user_id", "date", F.lit(0).alias("pos"), dedup_map(F.col("goals")).alias("g")
-    ).select(*_child_key_columns(), *_metric_select(F.col("g"), plan))
+    ).select(*_child_key_columns(), *_metric_select(F.col("g"), plan, others))
 
 
 def measurement_entry_items(chosen: DataFrame) -> DataFrame:
@@ -190,12 +210,27 @@ def measurement_entry_items(chosen: DataFrame) -> DataFrame:
     ).select(*_child_key_columns(), F.col("m.key").alias("name"), F.col("m.value").alias("value"))
 
 
-def discover_metrics(chosen: DataFrame) -> dict[str, list[str]]:
-    """Every metric name a batch uses, per table, in one Spark action.
+def stored_metrics(columns: Mapping[str, Iterable[str]]) -> dict[str, list[str]]:
+    """The metrics behind the columns that ``foods``, ``exercises`` and ``goals`` of a store have."""
+    out = {}
+    for table, names in columns.items():
+        own = [c for c in names if c not in _FIXED[table] and c not in (OTHER_METRICS, "period")]
+        plain = {c: c.removeprefix(METRIC_PREFIX) for c in own}
+        clashing = {f.lower() for f in (*_FIXED[table], OTHER_METRICS)}
+        out[table] = [plain[c] if plain[c].lower() in clashing else c for c in own]
+    return out
+
+
+def discover_metrics(
+    chosen: DataFrame, known: Mapping[str, Iterable[str]] | None = None, most: int = MOST_METRIC_COLUMNS
+) -> dict[str, Metrics]:
+    """Which metrics of a batch get a column, per table, in one Spark action.
 
-    Only the distinct names reach the driver; their number is bounded by the
-    vocabulary of the source service, not by the data volume.
+    Those that ``known`` names for a table always do, and the fixed ones.  Of the
+    others, those on most days follow until the table has ``most``; a map holds
+    the rest.  So however many names a batch uses, few reach the driver.
     """
+    columns = {t: sorted({*base, *(known or {}).get(t, ())}) for t, base in BASE_METRICS.items()}
     food = F.flatten(F.transform(all_items("meals"),
                                  lambda f: F.map_keys(f["nutrition_information"])))
     exercise = F.flatten(F.transform(
@@ -209,37 +244,30 @@ def discover_metrics(chosen: DataFrame) -> dict[str, list[str]]:
         ),
         F.transform(F.coalesce(F.map_keys("goals"), F.array().cast("array<string>")), lambda k: F.struct(F.lit("goals").alias("t"), k.alias("k"))),
     )
-    rows = (
-        chosen.select(F.explode(tagged).alias("m"))
-        .where(F.col("m.k").isNotNull())
-        .select("m.t", "m.k")
-        .distinct()
-        .collect()
-    )
-    out: dict[str, list[str]] = {"foods": [], "exercises": [], "goals": []}
-    for t, k in rows:
-        out[t].append(k)
-    return {t: sorted(v) for t, v in out.items()}
-
-
-def flatten_documents(chosen: DataFrame, metrics: dict[str, Iterable[str]] | None = None) -> Tables:
+    names = chosen.select(F.explode(tagged).alias("m")).select("m.t", "m.k").where(F.col("k").isNotNull())
+    for t, own in columns.items():
+        names = names.where((F.col("t") != t) | ~F.col("k").isin(own))
+    by_days = Window.partitionBy("t").orderBy(F.desc("n"), "k")
+    ranked = names.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n")).withColumn("rank", F.row_number().over(by_days))
+    found: dict[str, list[str]] = {t: [] for t in columns}
+    for t, k in ranked.where(F.col("rank") <= most + 1).sort("t", "rank").select("t", "k").collect():
+        found[t].append(k)
+    room = {t: max(0, most - len(own)) for t, own in columns.items()}
+    return {t: Metrics(sorted(own + found[t][: room[t]]), len(found[t]) > room[t]) for t, own in columns.items()}
+
+
+def flatten_documents(chosen: DataFrame, metrics: Mapping[str, Metrics] | None = None) -> Tables:
     """All five tables of a batch of chosen documents.
 
-    ``metrics`` maps ``foods``/``exercises``/``goals`` to metric names; by
-    default the fixed metrics plus every name found in the batch.
+    ``metrics`` are those of ``foods``, ``exercises`` and ``goals``; by default
+    as :func:`discover_metrics` finds them in the batch.
     """
-    if metrics is None:
-        found = discover_metrics(chosen)
-        metrics = {
-            "foods": set(FOOD_METRICS) | set(found["foods"]),
-            "exercises": set(EXERCISE_METRICS) | set(found["exercises"]),
-            "goals": set(GOAL_METRICS) | set(found["goals"]),
-        }
+    metrics = metrics or discover_metrics(chosen)
     return Tables(
         days=diary_entries(chosen),
-        foods=food_entry_items(chosen, metrics.get("foods")),
-        exercises=exercise_entry_items(chosen, metrics.get("exercises")),
-        goals=goals(chosen, metrics.get("goals")),
+        foods=food_entry_items(chosen, *metrics["foods"]),
+        exercises=exercise_entry_items(chosen, *metrics["exercises"]),
+        goals=goals(chosen, *metrics["goals"]),
         measurements=measurement_entry_items(chosen),
     )
 

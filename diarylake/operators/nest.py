@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from diarylake.functions.dates import day_text
 from diarylake.functions.labels import joined_label
-from diarylake.schema import EXERCISE_FIXED, FOOD_FIXED, GOAL_FIXED, Tables
+from diarylake.schema import EXERCISE_FIXED, FOOD_FIXED, GOAL_FIXED, OTHER_METRICS, Tables
 
 
 def _by_pos(items: Column) -> Column:
@@ -36,14 +36,16 @@ def nest_exercises(exercises: DataFrame) -> DataFrame:
 
 
 def _metric_map(df: DataFrame, fixed: list[str]) -> Column:
-    """A map of the row's non-NULL metric columns (every column not in ``fixed``)."""
-    metrics = [c for c in df.columns if c not in fixed and c != "period"]
-    if not metrics:
-        return F.create_map().cast("map<string,double>")
+    """A map of the row's non-NULL metrics: every column not in ``fixed``, and those in ``other_metrics``."""
+    metrics = [c for c in df.columns if c not in fixed and c not in ("period", OTHER_METRICS)]
     pairs = []
     for m in metrics:
         pairs += [F.lit(m), F.col(m).cast("double")]
-    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+    named = F.create_map(*pairs).cast("map<string,double>")
+    if OTHER_METRICS in df.columns:
+        others = F.coalesce(OTHER_METRICS, F.create_map().cast("map<string,double>"))
+        named = F.map_zip_with(named, others, lambda k, own, other: F.coalesce(own, other))
+    return F.map_filter(named, lambda k, v: v.isNotNull())
 
 
 def assemble_documents(tables: Tables, keep_null_measurements: bool = False) -> DataFrame:
@@ -87,16 +89,7 @@ def assemble_documents(tables: Tables, keep_null_measurements: bool = False) ->
         .groupBy("diary_entry")
         .agg(F.map_from_entries(F.collect_list(F.struct("type", "items"))).alias("exercises"))
     )
-    goal_cols = [c for c in tables.goals.columns if c not in GOAL_FIXED and c != "period"]
-    goal_row = F.min_by(F.struct(*goal_cols), F.col("pos")) if goal_cols else F.lit(None)
-    goals = tables.goals.groupBy("diary_entry").agg(goal_row.alias("g"))
-    if goal_cols:
-        pairs = []
-        for m in goal_cols:
-            pairs += [F.lit(m), F.col("g")[m].cast("double")]
-        goals = goals.select("diary_entry", F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull()).alias("goals"))
-    else:
-        goals = goals.select("diary_entry", F.create_map().cast("map<string,double>").alias("goals"))
+    goals = tables.goals.groupBy("diary_entry").agg(F.min_by(_metric_map(tables.goals, GOAL_FIXED), "pos").alias("goals"))
     rows = tables.measurements if keep_null_measurements else tables.measurements.where(F.col("value").isNotNull())
     measurements = (
         rows.groupBy("diary_entry", "name")

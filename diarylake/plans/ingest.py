@@ -15,7 +15,7 @@ the anti-joins.  The driver sees metric names and month names only.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from diarylake.functions.dates import parse_day, period_of
 from diarylake.operators import documents as doc_ops
 from diarylake.operators import merge
-from diarylake.operators.flatten import day_id, flatten_documents
+from diarylake.operators.flatten import BASE_METRICS, day_id, discover_metrics, flatten_documents, stored_metrics
 from diarylake.operators.search import build_text_index, replace_day_postings
 from diarylake.operators.summary import daily
 from diarylake.plans.views import register_views
@@ -136,9 +136,24 @@ def load(store: Store, docs: DataFrame, measurements: Iterable[str] | None = Non
         batch_id = time.time_ns() // 1000
     rejects_log = BatchLog(store.spark, f"{store.root}/_rejects/{source}")
     rejects_log.append(rejects, batch_id)
-    rejects_path = rejects_log.path
+    flatten = lambda winners, known: _flattened(chosen.join(winners.select("id"), "id", "left_semi").drop("id"), known)
+    winners, periods = put_days(store, merge.incoming_days(chosen), flatten, index, summary, publish)
+    return LoadResult(winners, periods, rejects_log.path)
+
+
+def _flattened(chosen: DataFrame, known: dict[str, list[str]]) -> Tables:
+    return flatten_documents(chosen, discover_metrics(chosen, known))
+
+
+def put_days(store: Store, incoming: DataFrame, flatten: Callable[[DataFrame, dict[str, list[str]]], Tables],
+             index: bool = True, summary: bool = True, publish: bool = True) -> tuple[DataFrame, list[str]]:
+    """Put new days into the store, each replacing a stored day that isn't newer.
+
+    ``incoming`` has ``id, user_id, date, load_seq`` of each day once.  ``flatten``
+    gives the five tables of the days that win, from those days and the metrics
+    that have a column in the store.  Returns these days and the months written.
+    """
     current_days = store.read("days") if store.has("days") else None
-    incoming = merge.incoming_days(chosen)
     if current_days is None:
         winners = incoming
     else:
@@ -147,7 +162,8 @@ def load(store: Store, docs: DataFrame, measurements: Iterable[str] | None = Non
     periods = sorted(r[0] for r in winners.select(period_of(F.col("date"))).distinct().collect())
     stored = store.has("days")
     if periods or not stored:
-        _replace(store, chosen, winners, periods, index, summary)
+        known = stored_metrics({m: store.schema(m).names for m in BASE_METRICS if store.has(m)})
+        _replace(store, flatten(winners, known), winners, periods, index, summary)
     missing = {}
     if index and not store.has("postings"):
         missing["postings"] = build_text_index(store_tables(store))
@@ -157,7 +173,7 @@ def load(store: Store, docs: DataFrame, measurements: Iterable[str] | None = Non
         store.write(missing, None, FIXED_COLUMNS)
     if publish:
         register_views(store.spark, store_tables(store))
-    return LoadResult(winners, periods, rejects_path)
+    return winners, periods
 
 
 def load_day(store: Store, docs: DataFrame, user_id: str, day: date, measurements: Iterable[str] | None = None,
@@ -175,9 +191,8 @@ def load_day(store: Store, docs: DataFrame, user_id: str, day: date, measurement
     return daily(tables).where((F.col("user_id") == F.lit(user_id)) & (F.col("date") == F.lit(day)))
 
 
-def _replace(store: Store, chosen: DataFrame, winners: DataFrame, periods: list[str], index: bool, summary: bool) -> None:
+def _replace(store: Store, fresh: Tables, winners: DataFrame, periods: list[str], index: bool, summary: bool) -> None:
     """Write the months of the winning days anew; into an empty store, five tables even without any day."""
-    fresh = flatten_documents(chosen.join(winners.select("id"), "id", "left_semi").drop("id"))
     if store.has("days"):
         old = Tables(**{m: store.read(m, periods) for m in MEMBERS})
         merged = merge.replace_days(old, fresh, winners)

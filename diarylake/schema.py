@@ -114,6 +114,9 @@ FOOD_FIXED = CHILD_KEYS + ["meal", "brand", "name", "quantity", "unit"]
 EXERCISE_FIXED = CHILD_KEYS + ["type", "name"]
 GOAL_FIXED = list(CHILD_KEYS)
 
+# The map of metrics that have no column of their own, in tables that need one.
+OTHER_METRICS = "other_metrics"
+
 
 @dataclass
 class Tables:
