@@ -8,12 +8,14 @@ import json
 from pyspark.sql import functions as F
 
 from diarylake.functions.text import fold_term, tokens
-from diarylake.operators.search import postings_of, search_all_terms
+from diarylake.operators.documents import chosen_documents
+from diarylake.operators.flatten import flatten_documents
+from diarylake.operators.search import build_text_index, postings_of, search_all_terms
 from diarylake.plans import ingest
 from diarylake.sources.landing import read_documents_json
 from diarylake.sources.lines import well_formed
 from diarylake.sources.store import Store
-from tests.fixtures import doc, documents, food
+from tests.fixtures import doc, documents, food, stored, stored_day
 from tests.test_store import _day, _load, _root
 
 DAY = datetime.date(2021, 7, 8)
@@ -97,3 +99,19 @@ def test_korean_text_is_searched_by_its_letters(spark):
     word = "한글"
     (found,) = spark.createDataFrame([(word + " Café",)], "t string").select(tokens(F.col("t"))).first()
     assert found == fold_term(word) + ["cafe"] and len(found[0]) == 6
+
+
+def test_documents_move_once_to_be_chosen(spark):
+    rows = [doc(user_id=u, load_seq=5) for u in ("older", "same", "newer", "new")] + [doc(user_id="new", load_seq=4)]
+    days = stored(spark, days=[stored_day(u, "2021-07-08", load_seq=s) for u, s in (("older", 4), ("same", 5), ("newer", 6), ("other", 1))]).days
+    _, chosen = ingest.prepare(documents(spark, rows), None, days)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted((r.user_id, r.load_seq) for r in chosen.collect()) == [("new", 5), ("older", 5), ("same", 5)]
+
+
+def test_postings_of_new_rows_need_no_join(spark):
+    tables = flatten_documents(chosen_documents(documents(spark, [doc(notes="Été", meals={"lunch": [food("Oat milk")]})])))
+    direct = build_text_index(tables, dated=True)
+    assert "Join" not in direct._jdf.queryExecution().executedPlan().toString()
+    assert sorted(direct.collect()) == sorted(build_text_index(tables).collect()) and direct.count() == 3
