@@ -44,3 +44,7 @@ def test_goals_are_chosen_without_shuffling_meals(spark, sf0001):
 @pytest.mark.parametrize("name", ["search_all_terms", "search_any_term", "search_phrase", "search_prefix"])
 def test_searches_of_tables_do_not_shuffle(spark, sf0001, name):
     assert "Exchange" not in _plan(getattr(jobs, name)(spark, sf0001))
+
+
+def test_metric_names_and_food_rows_come_from_one_choice_of_documents(spark, sf0001):
+    assert "Exchange" not in _plan(jobs.widen_food_metrics(spark, sf0001))
