@@ -60,18 +60,20 @@ def day_changes(docs: DataFrame) -> DataFrame:
 def audit_totals(docs: DataFrame) -> DataFrame:
     """Each metric of a day's reported totals beside the sum over the foods logged.
 
-    Sums run inside each document, so nothing moves but to choose the latest load.
+    Sums run inside each document, and only they move to choose the latest load.
     """
-    chosen = chosen_documents(docs, ["totals", "meals"])
     nutrition = F.transform(F.coalesce(all_items("meals"), F.array()), lambda f: F.map_entries(f["nutrition_information"]))
-    listed = F.explode(keep_last_entries(F.map_entries("totals"))).alias("total")
-    rows = chosen.select("user_id", "date", nutrition.alias("foods"), listed)
-    values = F.transform(
-        "foods", lambda food: F.try_element_at(F.filter(food, lambda e: e["key"] == F.col("total.key")), F.lit(-1))["value"]
-    )
-    return rows.select(
-        "user_id", "date", F.col("total.key").alias("metric"), F.col("total.value").alias("reported"), null_sum(values).alias("summed")
-    )
+
+    def beside_sum(total: Column, foods: Column) -> Column:
+        values = F.transform(
+            foods, lambda food: F.try_element_at(F.filter(food, lambda e: e["key"] == total["key"]), F.lit(-1))["value"]
+        )
+        return F.struct(total["key"].alias("metric"), total["value"].alias("reported"), null_sum(values).alias("summed"))
+
+    totals = keep_last_entries(F.map_entries("totals"))
+    # Inside a list of one, the foods are gathered once and not for every metric.
+    audited = F.transform(F.array(nutrition), lambda foods: F.transform(totals, lambda total: beside_sum(total, foods)))[0]
+    return chosen_documents(docs, [], audited=audited).select("user_id", "date", F.inline("audited"))
 
 
 def verify_store(docs: DataFrame, days: DataFrame, foods: DataFrame) -> DataFrame:
