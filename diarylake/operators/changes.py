@@ -88,9 +88,9 @@ def verify_store(docs: DataFrame, days: DataFrame, foods: DataFrame) -> DataFram
         label = split_label(food_label(food["short_name"], food["name"]))
         return F.struct(food["meal"].alias("meal"), label["brand"].alias("brand"), label["name"].alias("name"))
 
-    landed = chosen_documents(docs, ["load_seq", *HEADER, "meals"]).select(
-        "user_id", "date", F.col("load_seq").alias("landed_seq"), F.struct(*HEADER).alias("landed"),
-        F.array_sort(F.transform(logged_foods(["short_name", "name"]), split)).alias("landed_foods"),
+    landed_foods = F.array_sort(F.transform(logged_foods(["short_name", "name"]), split))
+    landed = chosen_documents(docs, ["load_seq", *HEADER], landed_foods=landed_foods).select(
+        "user_id", "date", F.col("load_seq").alias("landed_seq"), F.struct(*HEADER).alias("landed"), "landed_foods"
     )
     lists = foods.groupBy("diary_entry").agg(F.array_sort(F.collect_list(F.struct("meal", "brand", "name"))).alias("stored_foods"))
     none = F.array().cast("array<struct<meal:string,brand:string,name:string>>")

@@ -46,7 +46,7 @@ def test_searches_of_tables_do_not_shuffle(spark, sf0001, name):
     assert "Exchange" not in _plan(getattr(jobs, name)(spark, sf0001))
 
 
-@pytest.mark.parametrize("name", ["audit_totals", "daily_from_documents"])
+@pytest.mark.parametrize("name", ["audit_totals", "daily_from_documents", "verify_store"])
 def test_documents_are_summed_up_before_they_move(spark, sf0001, name):
     above_scan = _plan(getattr(jobs, name)(spark, sf0001)).split("SortAggregate")[:-1]
     assert above_scan and not any("meals" in part for part in above_scan)
