@@ -115,3 +115,11 @@ def test_postings_of_new_rows_need_no_join(spark):
     direct = build_text_index(tables, dated=True)
     assert "Join" not in direct._jdf.queryExecution().executedPlan().toString()
     assert sorted(direct.collect()) == sorted(build_text_index(tables).collect()) and direct.count() == 3
+
+
+def test_documents_are_sorted_by_as_many_tasks_as_their_number_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_DOCUMENTS", 5)
+    rows = [_day("u1", f"2021-07-{day:02}", seq) for day in range(1, 21) for seq in (1, 2)]
+    _, chosen = ingest.prepare(documents(spark, rows))
+    assert chosen.rdd.getNumPartitions() == 9
+    assert sorted((r.date.day, r.load_seq) for r in chosen.collect()) == [(day, 2) for day in range(1, 21)]
