@@ -82,3 +82,13 @@ def test_every_landing_line_has_an_outcome(spark):
     expected[5] = ("replaced", "2021-07-10/u")
     assert {r.line_no: (r.outcome, r.id) for r in load_landing_files(store, lines).collect()} == expected
     assert stored() == first
+
+
+def test_landing_documents_are_parsed_before_they_are_loaded(spark, monkeypatch):
+    files = []
+    monkeypatch.setattr(ingest, "load", lambda store, docs: files.extend(docs.inputFiles()))
+    line = json.dumps({"user_id": "u", "load_seq": 5, "date": "2021-07-08"})
+    rows = [("f", 1, datetime.datetime(2021, 8, 1), line)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, received_at timestamp, body string")
+    assert [r.outcome for r in load_landing_files(Store.open(spark, _root(spark)), lines).collect()] == ["added"]
+    assert files and all(f.endswith(".parquet") for f in files)
