@@ -30,10 +30,13 @@ ORDER = 5
 SAMPLED_TEXTS = 3_000
 
 #: Words whose scores a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 #: Bytes of new words that are scored together, which bounds the tables made for their characters.
-SCORED_BYTES = 1 << 18
+SCORED_BYTES = 1 << 16
+
+#: Bytes of texts that are split into words together, unless one text is longer.
+SPLIT_BYTES = 2 << 20
 
 _LETTERS = regex.compile(r"\p{L}+")
 _BASE = np.uint64(0x100000001B3)
@@ -267,7 +270,7 @@ def fit_languages(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> La
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SPLIT_BYTES):
             entropies, characters = shared.value.entropies(batch.column("text"))
             lists = pa.array(list(entropies), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), lists], names=["lang", "entropies"]).filter(pa.array(characters > 0))
@@ -292,7 +295,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, size=SPLIT_BYTES):
             if model.languages:
                 found = model.identify(batch.column("text"))
             else:
