@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from diarylake.functions.text import fold_term, tokens
 from diarylake.operators.documents import chosen_documents
-from diarylake.operators.flatten import flatten_documents
+from diarylake.operators.flatten import discover_metrics, flatten_documents
 from diarylake.operators.search import build_text_index, postings_of, search_all_terms
+from diarylake.operators.summary import DAILY_COLUMNS, daily
 from diarylake.plans import ingest
+from diarylake.schema import FOOD_METRICS
+from diarylake.session import small_tasks
 from diarylake.sources.landing import read_documents_json
 from diarylake.sources.lines import well_formed
 from diarylake.sources.store import Store
@@ -123,3 +126,14 @@ def test_documents_are_sorted_by_as_many_tasks_as_their_number_asks_for(spark, m
     _, chosen = ingest.prepare(documents(spark, rows))
     assert chosen.rdd.getNumPartitions() == 9
     assert sorted((r.date.day, r.load_seq) for r in chosen.collect()) == [(day, 2) for day in range(1, 21)]
+
+
+def test_small_tasks_read_one_file_each_and_leave_the_session_as_it_was(spark, tmp_path):
+    spark.range(0, 40, 1, 40).write.parquet(str(tmp_path / "files"))
+    tasks = lambda: spark.read.parquet(str(tmp_path / "files")).rdd.getNumPartitions()
+    before = tasks()
+    with small_tasks(spark):
+        with small_tasks(spark):
+            assert tasks() == 40
+        assert tasks() == 40
+    assert tasks() == before < 40
