@@ -128,6 +128,13 @@ def test_documents_are_sorted_by_as_many_tasks_as_their_number_asks_for(spark, m
     assert sorted((r.date.day, r.load_seq) for r in chosen.collect()) == [(day, 2) for day in range(1, 21)]
 
 
+def test_totals_decide_between_equal_loads_without_moving(spark):
+    rows = [doc(totals={"calories": float(n)}, notes=str(n)) for n in range(4)]
+    _, chosen = ingest.prepare(documents(spark, rows))
+    assert "totals" not in chosen._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert [r.notes for r in chosen.collect()] == [r.notes for r in chosen_documents(documents(spark, rows)).collect()]
+
+
 def test_small_tasks_read_one_file_each_and_leave_the_session_as_it_was(spark, tmp_path):
     spark.range(0, 40, 1, 40).write.parquet(str(tmp_path / "files"))
     tasks = lambda: spark.read.parquet(str(tmp_path / "files")).rdd.getNumPartitions()
