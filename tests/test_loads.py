@@ -144,3 +144,13 @@ def test_small_tasks_read_one_file_each_and_leave_the_session_as_it_was(spark, t
             assert tasks() == 40
         assert tasks() == 40
     assert tasks() == before < 40
+
+
+def test_summaries_of_loaded_days_come_from_their_documents(spark, tmp_path, monkeypatch):
+    store = Store.open(spark, str(tmp_path / "store"))
+    monkeypatch.setattr(ingest, "daily", None)  # which adds up rows of the tables
+    for seq, calories in ((1, 100.0), (2, 250.5)):
+        meals = {"lunch": [food("Oat milk", nutrition={"calories": calories}), food("Rice", nutrition={"calories": 50.0})]}
+        ingest.load(store, documents(spark, [doc(load_seq=seq, meals=meals, measurements={"Weight": 70.0})]), publish=False)
+        assert store.read("daily").select(*DAILY_COLUMNS).collect() == daily(ingest.store_tables(store)).collect()
+    assert [r.lunch_calories for r in store.read("daily").collect()] == [300.5]
