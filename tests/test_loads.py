@@ -154,3 +154,13 @@ def test_summaries_of_loaded_days_come_from_their_documents(spark, tmp_path, mon
         ingest.load(store, documents(spark, [doc(load_seq=seq, meals=meals, measurements={"Weight": 70.0})]), publish=False)
         assert store.read("daily").select(*DAILY_COLUMNS).collect() == daily(ingest.store_tables(store)).collect()
     assert [r.lunch_calories for r in store.read("daily").collect()] == [300.5]
+
+
+def test_metrics_are_found_by_the_days_that_use_them(spark):
+    exercise = {"cardio": [{"name": "Run", "nutrition_information": {"calories burned": 1.0, "top speed": 2.0, "top_speed": 3.0}}]}
+    rows = [doc(user_id=u, meals={"lunch": [food("Rice", nutrition={"zinc": 1.0, "iron": 1.0}), food("Oats", nutrition={"zinc": 2.0})]}, exercises=exercise) for u in "ab"]
+    rows.append(doc(user_id="c", meals={"lunch": [food("Rice", nutrition={"iron": 1.0})]}, goals={"iron": 1.0}))
+    found = discover_metrics(chosen_documents(documents(spark, rows)), {"foods": ["zinc"]}, most=9)
+    assert set(found["foods"].columns) == {*FOOD_METRICS, "iron", "zinc"} and not found["foods"].others
+    assert "top_speed" in found["exercises"].columns and "top speed" not in found["exercises"].columns
+    assert "iron" in found["goals"].columns
