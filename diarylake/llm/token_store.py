@@ -110,14 +110,18 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         encoder = WordEncoder.of(tokenizer_path)
         part, start = TaskContext.get().partitionId(), 0
         schema = None
-        for batch in slices(batches, size=SHARD_BYTES):
+        for batch in slices(batches):  # of several shards, as each distinct word of a slice is looked up once
             ids, bounds = with_end(*encoder.encode(batch.column("text")), end_id)
-            row = _shard(part, start, batch.column("doc_id"), ids.astype(encoder.id_type), bounds)
-            start += len(ids)
-            schema = schema or pa.schema(
-                [(n, pa.int32() if n in ("part", "keyless", "id_bytes") else pa.binary() if isinstance(row[n], bytes) else pa.int64()) for n in row]
-            )
-            yield pa.RecordBatch.from_pylist([row], schema)
+            ids, first = ids.astype(encoder.id_type), 0
+            for docs in slices([batch], size=SHARD_BYTES):
+                own = bounds[first : first + docs.num_rows + 1]
+                row = _shard(part, start, docs.column("doc_id"), ids[own[0] : own[-1]], own)
+                start += int(own[-1] - own[0])
+                first += docs.num_rows
+                schema = schema or pa.schema(
+                    [(n, pa.int32() if n in ("part", "keyless", "id_bytes") else pa.binary() if isinstance(row[n], bytes) else pa.int64()) for n in row]
+                )
+                yield pa.RecordBatch.from_pylist([row], schema)
 
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

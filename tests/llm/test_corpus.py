@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates, mix_to_weights
+from diarylake.llm import encoding
 from diarylake.llm.components import connected_components
 from diarylake.llm.jobs import word_tokenizer
 from diarylake.llm.language_id import fit_languages, identify_languages
@@ -68,6 +69,42 @@ def test_token_store_round_trip(spark, docs, empty):
     assert read_token_store(spark, nothing).count() == 0
 
 
+def _ids(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts))
+    return [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    encoder, asked = encoding.WordEncoder(word_tokenizer()), []
+    ask = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: asked.append(text) or ask(text))
+    _ids(encoder, ["harbour lantern."])
+    assert "harbour" in "".join(asked)
+    asked.clear()
+    texts = ["harbour. lantern", "harbour, lantern!?", "lantern... harbour)"]
+    assert _ids(encoder, texts) == [_encoded(t, 2)[:-1] for t in texts]
+    assert not any("harbour" in t or "lantern" in t for t in asked)
+
+
+def test_words_in_use_are_remembered_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 20)
+    encoder, asked = encoding.WordEncoder(word_tokenizer()), []
+    ask = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: asked.append(text) or ask(text))
+    for i in range(12):
+        text = "harbour " + " ".join(f"item{i}x{j}" for j in range(8))
+        assert _ids(encoder, [text]) == [_encoded(text, 2)[:-1]]
+    assert sum("harbour" in t for t in asked) == 1
+    assert len(encoder._known) + len(encoder._older) < 60
+
+
+def test_ids_of_odd_characters_before_punctuation():
+    # Made-up words: letters, marks, signs and digits of several scripts before all kinds of endings.
+    stems = ["a", "É", "e\u0301", "\u0301", "İ", "ß", "€", "²", "7", "中", "ไม้", "\U0001f600", "\x01", "x\x01", "don't", "<|endoftext|>"]
+    texts = [f"{stem}{end} {end}{stem}" for stem in stems for end in (".", "'", "'s", "|>", "!?", "_", "...", "\u0338", "=\u0338")]
+    assert _ids(encoding.WordEncoder(word_tokenizer()), texts) == [_encoded(t, 2)[:-1] for t in texts]
+
+
 def test_packing_places_every_id_once(docs, empty):
     pieces = pack_documents(docs.where("doc_id <> 3"), word_tokenizer(), end_id=1).collect()
     by_doc, by_sequence = {}, {}
